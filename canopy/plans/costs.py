@@ -147,10 +147,10 @@ def billing_row_count_by_project(spark: SparkSession, tables_dir: str) -> DataFr
 PROJECT_SHARE_OF_ORG_COST_SQL = f"""
 WITH b AS (SELECT project.id AS pid, project.ancestry_numbers AS path, {SEGS_SQL}[1] AS org, cost
            FROM billing_export WHERE project IS NOT NULL AND project.ancestry_numbers IS NOT NULL)
-SELECT pid AS projectid, org AS org_id, path AS ancestry_numbers,
-       {money_sql('cost')} AS project_cost,
-       (SELECT {money_sql('b2.cost')} FROM b b2 WHERE b2.org IS NOT DISTINCT FROM b.org) AS total_cost_by_org
-FROM b GROUP BY pid, org, path
+SELECT p.pid AS projectid, p.org AS org_id, p.path AS ancestry_numbers, p.project_cost,
+       t.total AS total_cost_by_org
+FROM (SELECT pid, org, path, {money_sql('cost')} AS project_cost FROM b GROUP BY pid, org, path) p
+JOIN (SELECT org, {money_sql('cost')} AS total FROM b GROUP BY org) t ON t.org IS NOT DISTINCT FROM p.org
 """
 
 
@@ -340,12 +340,3 @@ FROM r LEFT JOIN ch ON r.node_id = ch.node_id AND r.currency = ch.currency
 def folder_cost_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subtree cost against direct cost plus children's subtree costs, per node and currency."""
     return C.folder_cost_reconciliation(_billing(spark, tables_dir))
-
-
-def org_cost_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Organization totals attached to every project and path of the resolved resource tree."""
-    from canopy.operators.hierarchy import lineage_paths
-
-    return C.org_cost_window(_billing(spark, tables_dir),
-                             lineage_paths(read_table(spark, tables_dir, NODES)))
-

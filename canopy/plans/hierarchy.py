@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.operators import costs as C
 from canopy.operators import hierarchy as H
+from canopy.plans.costs import SEGS_SQL, money_sql
 from canopy.sinks.tables import default_output_root, new_run_id, publish_snapshot, write_new_table
-from canopy.sources.tables import HIERARCHY, NODES, PROJECT_LIST, RESPONSES, read_table
+from canopy.sources.tables import BILLING, HIERARCHY, NODES, PROJECT_LIST, RESPONSES, read_table
 
 DEFAULT_USER = "hierarchy-refresh"
 
@@ -344,6 +346,20 @@ def hierarchy_folder_rows(spark: SparkSession, tables_dir: str, level: int | Non
 
 def pivot_folder_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored hierarchy flattened to one row per organization name and project."""
-    from canopy.operators.costs import pivot_folder_structure as pivot
+    return C.pivot_folder_structure(read_table(spark, tables_dir, HIERARCHY))
 
-    return pivot(read_table(spark, tables_dir, HIERARCHY))
+
+ORG_COST_WINDOW_SQL = f"""WITH RECURSIVE {CHAINS_SQL},
+b AS (SELECT project.id AS pid, project.ancestry_numbers AS path, {SEGS_SQL}[1] AS org, cost
+      FROM billing_export
+      WHERE project.id IN (SELECT projectid FROM resolved) AND project.ancestry_numbers IS NOT NULL)
+SELECT t.total AS total_cost_by_org, p.pid AS projectid, p.org AS org_id, p.path
+FROM (SELECT DISTINCT pid, org, path FROM b) p
+JOIN (SELECT org, {money_sql('cost')} AS total FROM b GROUP BY org) t ON t.org IS NOT DISTINCT FROM p.org
+"""
+
+
+def org_cost_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organization cost totals attached to every billed path of the tree's resolved projects."""
+    nodes, chains = _chains(spark, tables_dir)
+    return C.org_cost_window(read_table(spark, tables_dir, BILLING), H.lineage_paths(chains))

@@ -43,7 +43,8 @@ def stream_billing_ingest(spark: SparkSession, tables_dir: str, out_root: str |
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume all billing export files that have landed, then return the ingested table."""
     source = table_path(tables_dir, BILLING)
-    target, ck = job_location(spark, "stream_billing_ingest", source, out_root, checkpoint)
+    out, ck = job_location(spark, "stream_billing_ingest", source, out_root, checkpoint)
+    target = f"{out}/table"
     run_to_end(start_billing_ingest(spark, source, target, ck, max_files_per_trigger))
     schema = spark.read.parquet(source).schema
     return spark.read.schema(schema).parquet(target)

@@ -6,9 +6,9 @@
   its own ``batch=<id>`` folder, replacing that folder if the batch is replayed after a
   failure, so a restart never duplicates a batch. The current table is the latest change per
   key, computed when it is read.
-* Checkpoints live under ``spark.sql.streaming.checkpointLocation`` when the session sets it,
-  else under the session's checkpoint folder, in a subfolder named after the job and its
-  source, so rerunning a job resumes it and a different source never shares its progress.
+* Each job keeps its output and its checkpoint in a folder named after the job and its
+  source (under ``spark.sql.streaming.checkpointLocation`` for the checkpoint when the session
+  sets it), so rerunning a job resumes it and a different source never shares its progress.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from canopy.sinks.tables import checkpoint_root, default_output_root
+from canopy.sinks.tables import default_output_root
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -37,9 +37,10 @@ def job_location(spark: SparkSession, job: str, source: str, out_root: str | Non
     """(output folder, checkpoint folder) of a streaming job for one source."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     out = f"{out_root or default_output_root(spark)}/{job}/{tag}"
-    ck_root = spark.conf.get("spark.sql.streaming.checkpointLocation", None) or \
-        f"{checkpoint_root(spark).rstrip('/')}/streams"
-    return out, checkpoint or f"{ck_root}/{job}/{tag}"
+    if checkpoint:
+        return out, checkpoint
+    ck_root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    return out, (f"{ck_root.rstrip('/')}/{job}/{tag}" if ck_root else f"{out}/checkpoint")
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None):
