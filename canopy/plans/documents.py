@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from canopy.operators import documents as Doc
-from canopy.sinks.tables import default_output_root, publish_snapshot
+from canopy.sinks.tables import default_output_root, publish_kv_cells
+from canopy.sources.files import scan_query_source
 from canopy.sources.tables import SCORES, read_table
 
 DEFAULT_FAMILY = "offers"
@@ -40,20 +41,24 @@ FROM ({MEMBER_OFFER_DOCUMENTS_SQL})
 
 
 def entity_documents_export(spark: SparkSession, tables_dir: str, family: str = DEFAULT_FAMILY,
-                            qualifier: str = DEFAULT_QUALIFIER, out_root: str | None = None) -> DataFrame:
+                            qualifier: str = DEFAULT_QUALIFIER, out_root: str | None = None,
+                            source_sql: str | None = None) -> DataFrame:
     """Fold each member's rows into one document and store it as one cell per member.
 
-    Each run publishes the complete cell set, sorted and range-partitioned by row key, as the
+    The score rows are the ``member_scores`` table, or the result of a stored query
+    (``source_sql``, run over the table set's tables registered as views) returning
+    ``id_no, modelCode, R_BB, seq``. Each run publishes the complete cell set as the cell
     table's new snapshot: a member's cell is replaced on rerun, never duplicated.
     """
-    docs = Doc.member_offer_documents(read_table(spark, tables_dir, SCORES))
-    cells = Doc.kv_cells(docs, family, qualifier)
-    laid_out = cells.repartitionByRange("row_key").sortWithinPartitions("row_key")
-    _, table = publish_snapshot(laid_out, f"{out_root or default_output_root(spark)}/member_cells")
+    scores = read_table(spark, tables_dir, SCORES)
+    if source_sql is not None:
+        scores = scan_query_source(spark, source_sql, {SCORES: scores})
+    cells = Doc.kv_cells(Doc.member_offer_documents(scores), family, qualifier)
+    _, table = publish_kv_cells(cells, f"{out_root or default_output_root(spark)}/member_cells")
     return table
 
 
-APPROX_DISTINCT_MEMBERS_BY_CODE_SQL = """
+EXACT_DISTINCT_MEMBERS_BY_CODE_SQL = """
 SELECT modelCode, count(DISTINCT id_no) AS members_estimate FROM member_scores
 WHERE id_no IS NOT NULL AND modelCode IS NOT NULL GROUP BY modelCode
 """

@@ -12,7 +12,7 @@ from canopy.operators import estimates as E
 from canopy.plans.costs import SEGS_SQL
 from canopy.sources.tables import BILLING, read_table
 
-APPROX_DISTINCT_PROJECTS_BY_LEVEL1_FOLDER_SQL = f"""
+EXACT_DISTINCT_PROJECTS_BY_LEVEL1_FOLDER_SQL = f"""
 SELECT {SEGS_SQL}[1] AS org_id, {SEGS_SQL}[2] AS folder_id, count(DISTINCT project.id) AS projects_estimate
 FROM billing_export WHERE project IS NOT NULL AND project.ancestry_numbers IS NOT NULL
 GROUP BY ALL

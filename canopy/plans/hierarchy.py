@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import costs as C
 from canopy.operators import hierarchy as H
-from canopy.plans.costs import SEGS_SQL, money_sql
+from canopy.plans.costs import PIVOT_FOLDER_STRUCTURE_SQL, SEGS_SQL, money_sql
 from canopy.sinks.tables import default_output_root, new_run_id, publish_snapshot, write_new_table
 from canopy.sources.tables import BILLING, HIERARCHY, NODES, PROJECT_LIST, RESPONSES, read_table
 

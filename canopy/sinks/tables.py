@@ -8,7 +8,9 @@ destroys it. Every job therefore writes a *new* location and returns a reader ov
   folder becomes visible only once Spark's commit has written ``_SUCCESS``, so a job stopped
   part-way never publishes a partial table and a rerun simply writes another snapshot;
 * ``write_partitions``  - replace exactly the partitions present in the data (dynamic partition
-  overwrite), leaving other days untouched; Spark stages the files and moves them at commit.
+  overwrite), leaving other days untouched; Spark stages the files and moves them at commit;
+* ``publish_kv_cells``  - key-value cells as a snapshot sorted and range-partitioned by row key;
+* ``append_audited``    - append rows stamped with an audit user and time.
 
 Output folders default to ``<spark.sql.warehouse.dir>/canopy``, the cluster's shared table
 location; scratch data for lineage cuts goes to the session's checkpoint folder.
@@ -19,7 +21,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def default_output_root(spark: SparkSession) -> str:
@@ -101,12 +104,25 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .parquet(path))
 
 
-def write_kv_cells(cells: DataFrame, path: str) -> None:
-    """Store key-value cells sorted by row key; a rerun replaces the whole cell table.
+def publish_kv_cells(cells: DataFrame, table_root: str) -> tuple[str, DataFrame]:
+    """Publish key-value cells as the cell table's next snapshot, sorted by row key.
 
-    Cells are range-partitioned by row key so each output file covers a key range, the layout
-    a key-value store bulk load expects. Writing the complete cell set each run (rather than
-    appending) is what makes reruns replace cells instead of duplicating them.
+    Cells are range-partitioned by row key so each output file covers one key range, the
+    layout a key-value store bulk load expects. Each run publishes the complete cell set, so
+    a rerun replaces a member's cell instead of duplicating it.
     """
-    (cells.repartitionByRange("row_key").sortWithinPartitions("row_key")
-     .write.mode("overwrite").parquet(path))
+    return publish_snapshot(cells.repartitionByRange("row_key").sortWithinPartitions("row_key"),
+                            table_root)
+
+
+def append_audited(rows: DataFrame, path: str, user, ts) -> DataFrame:
+    """Append rows to a table stamped with ``create_user`` and ``create_timestamp``.
+
+    ``user`` and ``ts`` are values or columns (for example ``F.session_user()`` and
+    ``F.current_timestamp()``); returns the stamped rows.
+    """
+    u = F.lit(user) if isinstance(user, str) else user
+    t = ts if isinstance(ts, Column) else F.lit(ts).cast("timestamp")
+    stamped = rows.withColumns({"create_user": u.cast("string"), "create_timestamp": t})
+    stamped.write.mode("append").parquet(path)
+    return stamped
