@@ -19,6 +19,7 @@ from canopy.plans.labels import APPLY_LABEL_REQUESTS_SQL
 from canopy.sources.tables import INVENTORY, LABEL_SHEET, read_table, table_path
 from canopy.streaming.common import job_location, read_changes, read_stream, run_to_end, write_changes
 
+JOB = "stream_label_requests"
 CHANGE_SCHEMA = ("target_kind string, projectid string, resourceid string, sub_resource_id string, "
                  "zone string, label_key string, label_value string, line_no bigint, n bigint")
 QUARANTINE_SCHEMA = ("line_no bigint, resource_type string, valid boolean, reject_reason string, "
@@ -52,7 +53,9 @@ def current_plan(spark: SparkSession, out: str) -> DataFrame:
                  .cast(L.LABELS).alias("labels"), F.sum("_n").alias("lines")))
 
 
-def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
+def quarantined_lines(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every sheet line the label stream has rejected so far, with its reason."""
+    out, _ = job_location(spark, JOB, table_path(tables_dir, LABEL_SHEET), out_root)
     return read_changes(spark, f"{out}/quarantine", StructType.fromDDL(QUARANTINE_SCHEMA)).drop("batch")
 
 
@@ -60,7 +63,7 @@ def stream_label_requests(spark: SparkSession, tables_dir: str, out_root: str |
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the sheet lines that have landed and return the inventory with them applied."""
     source = table_path(tables_dir, LABEL_SHEET)
-    out, ck = job_location(spark, "stream_label_requests", source, out_root, checkpoint)
+    out, ck = job_location(spark, JOB, source, out_root, checkpoint)
     schema = spark.read.parquet(source).schema
     query = (read_stream(spark, source, schema, max_files_per_trigger).writeStream
              .option("checkpointLocation", ck)
