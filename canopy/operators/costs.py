@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions import paths as P
 from canopy.functions.common import MONEY, credit_total, money_sum, utc_date
+from canopy.operators.joins import sized_side
 
 GROSS = " Gross"  # the gross entry's type, with its leading space, as downstream reports expect
 
@@ -105,11 +106,11 @@ def cost_usage_by_hierarchy(billing: DataFrame, hierarchy: DataFrame) -> DataFra
     """The cost report: ledger rows left-joined to the pivoted stored hierarchy on project id.
 
     A project stored under two organization names matches both groups. The pivot has one row
-    per project, so Spark broadcasts it when its measured size allows (AQE) and otherwise
-    sort-merge joins with skew splitting for the hot project.
+    per project; it is broadcast when its counted size allows, so the usage lines are never
+    shuffled, and otherwise both sides are shuffled with skew splitting for the hot project.
     """
     ledger = cost_credit_ledger(billing)
-    pivot = pivot_folder_structure(hierarchy)
+    pivot = sized_side(pivot_folder_structure(hierarchy))
     return ledger.join(pivot, ledger["project_id"] == pivot["projectid"], "left")
 
 
@@ -192,6 +193,23 @@ def billing_under_ancestor(billing: DataFrame, node_id: str) -> DataFrame:
     )
 
 
+def row_count(rows: DataFrame, project_id: str | None = None, column: str = "project.id") -> DataFrame:
+    """One row: the number of rows, overall or for one project."""
+    if project_id is not None:
+        rows = rows.where(F.col(column) == F.lit(project_id))
+    return rows.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def distinct_values(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct combinations of some (possibly nested) columns, e.g. projects, paths, levels."""
+    return rows.select(*[F.col(c).alias(c.replace(".", "_")) for c in columns]).distinct()
+
+
+def order_by_project(rows: DataFrame, column: str = "projectid") -> DataFrame:
+    """A report sorted by project id, ascending (a range-partitioned global sort)."""
+    return rows.orderBy(F.col(column).asc())
+
+
 def row_counts_by_project(billing: DataFrame) -> DataFrame:
     """Usage lines per project id, NULL (account-level charges) as its own group."""
     return (billing.groupBy(F.col("project.id").alias("project_id"))
@@ -301,8 +319,8 @@ def repeated_billing_rows(billing: DataFrame) -> DataFrame:
     """
     cols = [F.col(c) for c in billing.columns]
     hashed = billing.withColumns({"_h1": F.xxhash64(F.lit(1), *cols), "_h2": F.xxhash64(F.lit(2), *cols)})
-    repeated_hashes = (hashed.groupBy("_h1", "_h2").count().where(F.col("count") >= 2)
-                       .select("_h1", "_h2"))
+    repeated_hashes = sized_side(hashed.groupBy("_h1", "_h2").count().where(F.col("count") >= 2)
+                                 .select("_h1", "_h2"))
     candidates = hashed.join(repeated_hashes, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
     groups = candidates.groupBy(*billing.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select(
@@ -377,7 +395,7 @@ def org_cost_window(billing: DataFrame, ancestry: DataFrame) -> DataFrame:
     Rows are aggregated per project and path before the window, so the window partitions a
     small table by organization rather than the raw usage lines.
     """
-    ids = ancestry.select(F.col("projectid").alias("_pid")).distinct()
+    ids = sized_side(ancestry.select(F.col("projectid").alias("_pid")).distinct())
     scoped = billing.join(ids, billing["project.id"] == ids["_pid"], "left_semi")
     per_path = (scoped.where(F.col("project.ancestry_numbers").isNotNull())
                 .groupBy(F.col("project.id").alias("projectid"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions import paths as P
 from canopy.functions.common import MONEY
+from canopy.operators.joins import sized_side
 
 LEVELS = 4
 
@@ -168,8 +169,8 @@ def folder_cost_report(billing: DataFrame, long: DataFrame) -> DataFrame:
     b = _billed(billing).select(
         F.col("project.id").alias("project_id"), F.col("project.name").alias("project_name"),
         "cost", "usage_start_time", "usage_end_time")
-    d = long.select("projectid", "organization_name", "folder_id", "folder_name", "level",
-                    "parent_folder_name")
+    d = sized_side(long.select("projectid", "organization_name", "folder_id", "folder_name", "level",
+                               "parent_folder_name"))
     return (b.join(d, b["project_id"] == d["projectid"])
             .select("project_id", "project_name", "cost", "usage_start_time", "usage_end_time",
                     "organization_name", "folder_id", "folder_name", "level", "parent_folder_name"))
@@ -178,8 +179,8 @@ def folder_cost_report(billing: DataFrame, long: DataFrame) -> DataFrame:
 def cost_lines_with_level_names(billing: DataFrame, wide: DataFrame) -> DataFrame:
     """Usage lines joined to the wide dimension on project id (a project under two paths pairs twice)."""
     b = _billed(billing).select(F.col("project.id").alias("project_id"), "cost", "usage_start_time")
-    w = wide.select(F.col("id").alias("_id"), "org_name",
-                    *[f"folder_level_{k}_name" for k in range(1, LEVELS + 1)])
+    w = sized_side(wide.select(F.col("id").alias("_id"), "org_name",
+                               *[f"folder_level_{k}_name" for k in range(1, LEVELS + 1)]))
     return b.join(w, b["project_id"] == w["_id"]).drop("_id")
 
 
@@ -209,7 +210,7 @@ def _level_matches(paths: DataFrame, long: DataFrame, how: str) -> DataFrame:
 def cost_lines_all_four_levels(billing: DataFrame, long: DataFrame) -> DataFrame:
     """Usage lines of projects four or more levels deep, with each level's name (inner joins)."""
     paths = _distinct_paths(billing).where(F.col("_l4").isNotNull())
-    combos = _level_matches(paths, long, "inner")
+    combos = sized_side(_level_matches(paths, long, "inner"))
     b = _billed(billing).select(F.col("project.id").alias("project_id"),
                                 F.col("project.ancestry_numbers").alias("_bpath"),
                                 "cost", "usage_start_time")
@@ -221,7 +222,7 @@ def cost_lines_all_four_levels(billing: DataFrame, long: DataFrame) -> DataFrame
 
 def cost_lines_with_levels_left(billing: DataFrame, long: DataFrame) -> DataFrame:
     """Every billed usage line with level 1-4 names where the long dimension has them (left joins)."""
-    combos = _level_matches(_distinct_paths(billing), long, "left")
+    combos = sized_side(_level_matches(_distinct_paths(billing), long, "left"))
     b = _billed(billing).select(F.col("project.id").alias("project_id"),
                                 F.col("project.ancestry_numbers").alias("_bpath"),
                                 "cost", "usage_start_time")
@@ -238,8 +239,8 @@ def cost_lines_per_ancestor_folder(billing: DataFrame, long: DataFrame) -> DataF
                            F.array(*[F.col(f"_l{k}") for k in range(1, LEVELS + 1)])))).alias("_fid"))
     d = long.select("projectid", "organization_id", "folder_id", "folder_name", "level",
                     "parent_folder_name")
-    matched = ids.join(d, (ids["_pid"] == d["projectid"]) & (ids["_org"] == d["organization_id"])
-                       & (ids["_fid"] == d["folder_id"]))
+    matched = sized_side(ids.join(d, (ids["_pid"] == d["projectid"]) & (ids["_org"] == d["organization_id"])
+                                  & (ids["_fid"] == d["folder_id"])))
     b = _billed(billing).select(F.col("project.id").alias("project_id"),
                                 F.col("project.ancestry_numbers").alias("_bpath"),
                                 "cost", "usage_start_time")
@@ -251,7 +252,7 @@ def cost_lines_per_ancestor_folder(billing: DataFrame, long: DataFrame) -> DataF
 def level_sparse_cost_lines(billing: DataFrame, long: DataFrame) -> DataFrame:
     """Usage lines repeated per non-padding long row, the name placed in its own level's column."""
     b = _billed(billing).select(F.col("project.id").alias("project_id"), "cost", "usage_start_time")
-    d = long.where(F.col("level").isNotNull()).select("projectid", "level", "folder_name")
+    d = sized_side(long.where(F.col("level").isNotNull()).select("projectid", "level", "folder_name"))
     j = b.join(d, b["project_id"] == d["projectid"])
     return j.select("project_id", "cost", "usage_start_time", "level",
                     *[F.when(F.col("level") == str(k), F.col("folder_name")).alias(f"level_{k}_name")

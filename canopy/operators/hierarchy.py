@@ -9,8 +9,9 @@ which follows ``parent_id`` from every node at once:
   table once per round, so the number of rounds is the depth of the deepest chain, not the
   number of nodes;
 * each round's join is checkpointed to the session's checkpoint folder, which keeps the plan
-  short and survives lost executors; the node table is hash-partitioned on ``node_id`` once
-  and reused, so later rounds shuffle only the frontier;
+  short and survives lost executors; the node table is materialized once and broadcast when
+  its counted size allows, else hash-partitioned on ``node_id`` so each round shuffles only
+  the frontier;
 * a list of visited ids travels with each row, so a cycle ends the walk on the first
   revisit instead of looping.
 
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.common import blank_to_null
+from canopy.operators.joins import sized_side
 from canopy.sinks.tables import cut_lineage
 
 RESOLVED, MISSING_PARENT, CYCLE, NOT_FOUND = "resolved", "missing_parent", "cycle", "not_found"
@@ -53,7 +55,7 @@ def walk_chains(nodes: DataFrame, max_rounds: int = 10_000) -> Chains:
     """Follow parent pointers from every non-organization node until each chain ends."""
     spark = nodes.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tree = cut_lineage(
+    tree = sized_side(
         nodes.select(F.col("node_id").alias("_nid"), F.col("node_type").alias("_ntype"),
                      F.col("parent_id").alias("_npar"), F.col("display_name").alias("_nname"))
         .repartition(n_parts, "_nid"))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.common import blank_to_null, last_value_per_key, sorted_kv
+from canopy.operators.joins import sized_side
 
 CELLS = ["projectid", "resource", "resourceid", "sub_resource", "sub_resource_id", "zone", "label"]
 SHIPPED_CELLS = ["projectid", "resource", "resourceid", "label", "zone"]
@@ -174,7 +175,7 @@ def merge_labels(old: F.Column, new: F.Column) -> F.Column:
 def apply_label_plan(inventory: DataFrame, plan: DataFrame) -> DataFrame:
     """Every inventory row, with labels merged for rows a plan target matches."""
     inv = inventory_keys(inventory)
-    p = _plan_side(plan)
+    p = sized_side(_plan_side(plan))
     j = inv.join(p, _key_match(inv, p), "left")
     labels = F.when(F.col("_p_kind").isNotNull(), merge_labels(F.col("labels"), F.col("_p_labels"))) \
         .otherwise(F.col("labels"))

@@ -306,3 +306,13 @@ def test_documents_latest_row_wins_and_incomplete_ids_are_empty(spark):
     assert docs == {"m1": ('{"A":"0.5","B":"2"}', 2), "m2": ("{}", 0)}
     cells = Doc.kv_cells(Doc.member_offer_documents(rows), "f", "q").collect()
     assert sorted(bytes(c["row_key"]) for c in cells) == [b"m1", b"m2"]
+
+
+def test_counts_distinct_values_and_order(spark):
+    b = billing(spark, [billing_row("b", "/1/"), billing_row("a", "/1/"), billing_row("a", "/1/2/")])
+    assert C.row_count(b).collect()[0]["rows"] == 3
+    assert C.row_count(b, "a").collect()[0]["rows"] == 2
+    assert C.distinct_values(b, ["project.id"]).count() == 2
+    assert C.distinct_values(b, ["project.id", "project.ancestry_numbers"]).count() == 3
+    ordered = C.order_by_project(C.row_counts_by_project(b), "project_id").collect()
+    assert [r["project_id"] for r in ordered] == ["a", "b"]
