@@ -155,6 +155,19 @@ def cost_by_folder(billing: DataFrame, long: DataFrame, names: list[str] | None
             .agg(F.sum("_cost").cast("double").alias("total_cost")))
 
 
+def cost_by_folder_id(billing: DataFrame, long: DataFrame) -> DataFrame:
+    """Cost per folder id and level, counting every (usage line, long row) pair like the
+    name-based report but keeping folders that share a name apart."""
+    rows = long.where(F.col("folder_id").isNotNull())
+    per_project = _project_costs(billing)
+    pairs = rows.join(per_project, rows["projectid"] == per_project["_pid"])
+    return (pairs.groupBy("folder_id", "level")
+            .agg(F.max("folder_name").alias("folder_name"),
+                 F.count_distinct("projectid").alias("projects"),
+                 F.sum("_cost").cast("double").alias("total_cost"))
+            .select("folder_id", "level", "folder_name", "projects", "total_cost"))
+
+
 def cost_for_folder(billing: DataFrame, long: DataFrame, name: str) -> DataFrame:
     """One row: the folder name and its total cost (NULL when nothing matches)."""
     rows = long.where(F.col("folder_name") == name)

@@ -209,3 +209,22 @@ def label_value(labels: F.Column, key: str) -> F.Column:
 def error_key(*cols) -> F.Column:
     """Composite item key: the columns joined by ``|``, NULL written as empty."""
     return F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in cols])
+
+
+def label_changes(inventory: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per matched resource and planned key: the old value, the new value and the change
+    (``added``, ``changed`` or ``unchanged``); an audit of what a label run does."""
+    inv = inventory_keys(inventory)
+    p = sized_side(_plan_side(plan))
+    j = inv.join(p, _key_match(inv, p))
+    old_map = last_value_per_key(F.filter(F.coalesce(F.col("labels"), F.array().cast(LABELS)),
+                                          lambda e: e["key"].isNotNull()))
+    per_key = j.select("target_kind", "projectid", "resourceid", "sub_resource_id", "zone",
+                       old_map.alias("_old"), F.explode("_p_labels").alias("_new"))
+    old_value = F.col("_old")[F.col("_new.key")]
+    change = (F.when(~F.map_contains_key("_old", F.col("_new.key")), F.lit("added"))
+              .when(old_value == F.col("_new.value"), F.lit("unchanged"))
+              .otherwise(F.lit("changed")))
+    return per_key.select(*KEY, F.col("_new.key").alias("label_key"),
+                          F.when(F.map_contains_key("_old", F.col("_new.key")), old_value).alias("old_value"),
+                          F.col("_new.value").alias("new_value"), change.alias("change"))

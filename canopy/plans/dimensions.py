@@ -146,6 +146,23 @@ def cost_by_folder(spark: SparkSession, tables_dir: str, names: list[str] | None
     return D.cost_by_folder(billing, long, names)
 
 
+COST_BY_FOLDER_ID_SQL = f"""
+WITH l AS ({LONG_DIMENSION_SQL}),
+p AS (SELECT project.id AS pid, sum(cost::DECIMAL(24,6)) AS c FROM billing_export
+      WHERE project IS NOT NULL GROUP BY project.id)
+SELECT l.folder_id, l.level, max(l.folder_name) AS folder_name, count(DISTINCT l.projectid) AS projects,
+       sum(p.c)::DOUBLE AS total_cost
+FROM l JOIN p ON p.pid = l.projectid WHERE l.folder_id IS NOT NULL GROUP BY l.folder_id, l.level
+"""
+
+
+def cost_by_folder_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost per folder id and level (folders sharing a name stay apart), with the folder's
+    corrected name and its number of billed projects."""
+    billing, long = _long(spark, tables_dir)
+    return D.cost_by_folder_id(billing, long)
+
+
 PROJECTS_PER_FOLDER_SQL = f"""
 SELECT folder_name, count(DISTINCT projectid) AS projects FROM ({LONG_DIMENSION_SQL})
 WHERE folder_name IS NOT NULL GROUP BY folder_name

@@ -226,3 +226,26 @@ def cost_by_project_label(spark: SparkSession, tables_dir: str, key: str | None
             .agg(F.sum("cost").cast("double").alias("total_cost"),
                  F.count_distinct("pid").alias("projects"),
                  F.sum("rows").alias("rows")))
+
+
+LABEL_CHANGES_SQL = f"""WITH {VALIDATION_CTES},
+old AS (
+  SELECT rid, key, arg_max(value, ord) AS value FROM (
+    SELECT rid, e.key AS key, e.value AS value, i AS ord
+    FROM (SELECT rid, unnest(coalesce(labels, [])) AS e, unnest(range(1, len(coalesce(labels, [])) + 1)) AS i
+          FROM j WHERE new_labels IS NOT NULL)
+    WHERE e.key IS NOT NULL)
+  GROUP BY rid, key),
+new AS (SELECT rid, target_kind, projectid, resourceid, sub_resource_id, zone, unnest(new_labels) AS e
+        FROM j WHERE new_labels IS NOT NULL)
+SELECT n.target_kind, n.projectid, n.resourceid, n.sub_resource_id, n.zone, n.e.key AS label_key,
+       o.value AS old_value, n.e.value AS new_value,
+       CASE WHEN o.key IS NULL THEN 'added' WHEN o.value = n.e.value THEN 'unchanged' ELSE 'changed' END AS change
+FROM new n LEFT JOIN old o ON o.rid = n.rid AND o.key = n.e.key
+"""
+
+
+def label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every inventory resource a label run touches: each planned key's old and new value
+    and whether it is added, changed or unchanged."""
+    return L.label_changes(read_table(spark, tables_dir, INVENTORY), L.label_plan(_sheet(spark, tables_dir)))
