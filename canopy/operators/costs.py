@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions import paths as P
@@ -392,8 +392,9 @@ def org_cost_window(billing: DataFrame, ancestry: DataFrame) -> DataFrame:
     present in an ancestry table (``projectid`` column), joined as a semi-join so repeated
     ancestry rows cannot inflate it.
 
-    Rows are aggregated per project and path before the window, so the window partitions a
-    small table by organization rather than the raw usage lines.
+    The total is what ``sum(cost) OVER (PARTITION BY org)`` gives, computed as a per-org
+    aggregate joined back: a window over a handful of organizations would put each
+    organization's rows into one task, while the aggregate combines them map-side.
     """
     ids = sized_side(ancestry.select(F.col("projectid").alias("_pid")).distinct())
     scoped = billing.join(ids, billing["project.id"] == ids["_pid"], "left_semi")
@@ -402,9 +403,11 @@ def org_cost_window(billing: DataFrame, ancestry: DataFrame) -> DataFrame:
                          F.col("project.ancestry_numbers").alias("path"))
                 .agg(F.sum(F.col("cost").cast(MONEY)).alias("_cost"))
                 .withColumn("org_id", P.org_id(P.segments("path"))))
-    w = Window.partitionBy("org_id")
-    return per_path.select(F.sum("_cost").over(w).cast("double").alias("total_cost_by_org"),
-                           "projectid", "org_id", "path")
+    totals = sized_side(per_path.groupBy(F.col("org_id").alias("_org"))
+                        .agg(F.sum("_cost").alias("_total")))
+    return (per_path.join(totals, per_path["org_id"].eqNullSafe(totals["_org"]))
+            .select(F.col("_total").cast("double").alias("total_cost_by_org"),
+                    "projectid", "org_id", "path"))
 
 
 # ---------------------------------------------------------------- node rollups

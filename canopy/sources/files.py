@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from canopy.operators.joins import sized_side
+
 # Cell order of a label sheet row as the label job reads it, and the shorter five-cell layout
 # (label fourth) that older sheets use.
 SHEET_CELLS = ["projectid", "resource", "resourceid", "sub_resource", "sub_resource_id", "zone", "label"]
@@ -22,9 +24,9 @@ def is_header(flag) -> bool:
 def with_line_numbers(df: DataFrame, name: str = "line_no") -> DataFrame:
     """Number rows 1..n in file order (file path, then position in the file), distributed.
 
-    Each file split counts its rows and notes its first row id; a running sum over the small
-    table of splits gives every split's offset, which is joined back to its rows. No step
-    moves the rows themselves to one task.
+    Each file split counts its rows and notes its first row id; a running sum over the table
+    of splits (one row per split, so one task handles it) gives every split's offset, which is
+    joined back to its rows. No step moves the rows themselves to one task.
     """
     base = df.select("*", F.col("_metadata.file_path").alias("_f"),
                      F.col("_metadata.file_block_start").alias("_b"),
@@ -32,7 +34,7 @@ def with_line_numbers(df: DataFrame, name: str = "line_no") -> DataFrame:
     splits = base.groupBy("_f", "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
     before = Window.orderBy("_f", "_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = base.join(F.broadcast(offsets.select("_f", "_b", "_m0", "_off")), ["_f", "_b"])
+    numbered = base.join(sized_side(offsets.select("_f", "_b", "_m0", "_off")), ["_f", "_b"])
     return numbered.withColumn(name, (F.col("_off") + F.col("_m") - F.col("_m0") + 1).cast("bigint")) \
         .drop("_f", "_b", "_m", "_m0", "_off")
 

@@ -113,3 +113,19 @@ def test_member_documents_stream_is_order_independent(spark, scratch):
     assert as_rows(streamed) == as_rows(batch)
     assert dict((r["id_no"], r["document"]) for r in streamed.collect()) == \
         {"m1": '{"A":"9","C":"2"}', "m2": "{}"}
+
+
+def test_a_replayed_batch_replaces_its_changes(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    from canopy.streaming.common import latest_per_key, read_changes, write_changes
+
+    log = f"{scratch}/changelog_replay"
+    schema = StructType.fromDDL("k string, v bigint")
+    assert read_changes(spark, log, schema).count() == 0
+    write_changes(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0, log)
+    write_changes(spark.createDataFrame([("a", 2)], schema), 1, log)
+    write_changes(spark.createDataFrame([("a", 2)], schema), 1, log)
+    changes = read_changes(spark, log, schema)
+    assert changes.count() == 3
+    assert dict(latest_per_key(changes, ["k"]).collect()) == {"a": 2, "b": 1}
