@@ -109,7 +109,10 @@ WHERE o.start_id IS NULL OR NOT (o.status = 'resolved' AND o.via)
 """
 
 
-def _requested(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _requested(spark: SparkSession, tables_dir: str, request_file: str | None = None) -> DataFrame:
+    """Requested ids from the table set's request lines, or from a text file of raw lines."""
+    if request_file is not None:
+        return H.requested_ids(spark.read.text(request_file), "value")
     return H.requested_ids(read_table(spark, tables_dir, PROJECT_LIST))
 
 
@@ -207,15 +210,16 @@ FROM up
 
 
 def hierarchy_refresh(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER, ts=None,
-                      out_root: str | None = None) -> DataFrame:
+                      out_root: str | None = None, request_file: str | None = None) -> DataFrame:
     """Resolve the requested projects through the tree and upsert their hierarchy rows.
 
-    ``ts`` defaults to the tree's latest ``update_time``, the moment the resolved names are
-    valid for, which also keeps reruns identical. Publishes a new snapshot of the hierarchy
-    table and writes the unresolved requests as error rows; returns the new snapshot.
+    Requests are the table set's request lines, or the raw lines of ``request_file``. ``ts``
+    defaults to the tree's latest ``update_time``, the moment the resolved names are valid
+    for, which also keeps reruns identical. Publishes a new snapshot of the hierarchy table
+    and writes the unresolved requests as error rows; returns the new snapshot.
     """
     nodes, chains = _chains(spark, tables_dir)
-    requested = _requested(spark, tables_dir)
+    requested = _requested(spark, tables_dir, request_file)
     stored = read_table(spark, tables_dir, HIERARCHY)
     ts = ts if ts is not None else _audit_time(nodes, "update_time")
     resolved = (H.build_folder_structure(H.resolved_projects(chains))
@@ -277,7 +281,8 @@ FROM up
 
 
 def hierarchy_refresh_from_responses(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER,
-                                     ts=None, out_root: str | None = None) -> DataFrame:
+                                     ts=None, out_root: str | None = None,
+                                     request_file: str | None = None) -> DataFrame:
     """Upsert the stored hierarchy from saved ancestry lookup responses, names from the tree.
 
     The latest response per project counts. Unparsable and error bodies are quarantined with
@@ -286,7 +291,7 @@ def hierarchy_refresh_from_responses(spark: SparkSession, tables_dir: str, user:
     """
     nodes = read_table(spark, tables_dir, NODES)
     responses = read_table(spark, tables_dir, RESPONSES)
-    requested = _requested(spark, tables_dir)
+    requested = _requested(spark, tables_dir, request_file)
     stored = read_table(spark, tables_dir, HIERARCHY)
     ts = ts if ts is not None else _audit_time(responses, "fetched_at")
     parsed = H.scan_ancestry_responses(responses)

@@ -174,3 +174,14 @@ def test_audited_append(spark, scratch):
     append_audited(spark.createDataFrame([("q",)], "projectid string"), target,
                    F.session_user(), F.current_timestamp())
     assert spark.read.parquet(target).count() == 2
+
+
+def test_refresh_from_a_request_file_equals_the_request_table(spark, sf0001, scratch):
+    lines = [r["line"] for r in spark.read.parquet(f"{sf0001}/project_list.parquet").collect()]
+    path = f"{scratch}/files/requests.txt"
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+    from_file = hierarchy.hierarchy_refresh(spark, sf0001, out_root=f"{scratch}/jobs/hf", request_file=path)
+    from_table = hierarchy.hierarchy_refresh(spark, sf0001, out_root=f"{scratch}/jobs/ht")
+    assert rows(from_file) == rows(from_table)
