@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from canopy.operators import costs as C
 from canopy.operators import hierarchy as H
-from canopy.plans.costs import PIVOT_FOLDER_STRUCTURE_SQL, SEGS_SQL, money_sql
+from canopy.plans import costs as cost_jobs
+from canopy.plans.costs import SEGS_SQL, money_sql
 from canopy.sinks.tables import default_output_root, new_run_id, publish_snapshot, write_new_table
 from canopy.sources.tables import BILLING, HIERARCHY, NODES, PROJECT_LIST, RESPONSES, read_table
 
@@ -349,6 +350,9 @@ def hierarchy_folder_rows(spark: SparkSession, tables_dir: str, level: int | Non
     return rows.select("projectid", "organization_name", "folder_name", "folder_level")
 
 
+PIVOT_FOLDER_STRUCTURE_SQL = cost_jobs.PIVOT_FOLDER_STRUCTURE_SQL
+
+
 def pivot_folder_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored hierarchy flattened to one row per organization name and project."""
     return C.pivot_folder_structure(read_table(spark, tables_dir, HIERARCHY))

@@ -113,7 +113,8 @@ def label_line_validation(spark: SparkSession, tables_dir: str, out_root: str |
 
 LABEL_QUALITY_REPORT_SQL = f"""WITH {VALIDATION_CTES}
 SELECT count(*) AS total, count(*) FILTER (WHERE NOT valid) AS invalid,
-       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE NOT valid)) * 100.0 / count(*) END AS pct_invalid
+       CASE WHEN count(*) > 0
+            THEN (count(*) FILTER (WHERE NOT valid))::DOUBLE * 100 / count(*) END AS pct_invalid
 FROM checked
 """
 
