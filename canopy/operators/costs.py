@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions import paths as P
-from canopy.functions.common import MONEY, credit_total, money_sum, utc_date
+from canopy.functions.common import MONEY, credit_total, money_sum, strip_ws, utc_date
 from canopy.operators.joins import sized_side
 
 GROSS = " Gross"  # the gross entry's type, with its leading space, as downstream reports expect
@@ -341,6 +341,25 @@ def cost_by_billing_label(billing: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), money_sum("cost").alias("total_cost")))
 
 
+def billing_label_key_variants(billing: DataFrame) -> DataFrame:
+    """Label keys on usage lines that differ only in case or surrounding white space.
+
+    Keys are grouped by their trimmed lower-case form; for every form written in two or more
+    ways, one row per spelling with the lines carrying it (a line counts once per spelling)
+    and their cost, plus the number of spellings of the form.
+    """
+    keys = billing.select("cost", F.explode(F.array_distinct(F.transform(
+        "labels", lambda e: e["key"]))).alias("label_key")).where(F.col("label_key").isNotNull())
+    per_key = (keys.withColumn("normalized_key", F.lower(strip_ws("label_key")))
+               .groupBy("normalized_key", "label_key")
+               .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("cost").cast(MONEY)).alias("_cost")))
+    spellings = (per_key.groupBy(F.col("normalized_key").alias("_nk"))
+                 .agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2))
+    return (per_key.join(spellings, per_key["normalized_key"] == spellings["_nk"])
+            .select("normalized_key", "label_key", "rows", F.col("_cost").cast("double").alias("total_cost"),
+                    "variants"))
+
+
 def projects_per_organization(billing: DataFrame) -> DataFrame:
     """Distinct projects and distinct paths billed under each organization id."""
     segs = P.segments(F.col("project.ancestry_numbers"))

@@ -274,6 +274,24 @@ def cost_by_billing_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.cost_by_billing_label(_billing(spark, tables_dir))
 
 
+BILLING_LABEL_KEY_VARIANTS_SQL = f"""
+WITH k AS (
+  SELECT cost, unnest(list_distinct(list_transform(labels, lambda e: e.key))) AS label_key FROM billing_export),
+per_key AS (
+  SELECT lower(regexp_replace(label_key, '^\\s+|\\s+$', '', 'g')) AS normalized_key, label_key,
+         count(*) AS rows, sum(cost::DECIMAL(24,6)) AS c
+  FROM k WHERE label_key IS NOT NULL GROUP BY ALL),
+v AS (SELECT normalized_key, count(*) AS variants FROM per_key GROUP BY normalized_key HAVING count(*) >= 2)
+SELECT p.normalized_key, p.label_key, p.rows, p.c::DOUBLE AS total_cost, v.variants
+FROM per_key p JOIN v ON v.normalized_key = p.normalized_key
+"""
+
+
+def billing_label_key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage-line label keys written in several ways (case, spaces), with lines and cost per way."""
+    return C.billing_label_key_variants(_billing(spark, tables_dir))
+
+
 PROJECTS_PER_ORGANIZATION_SQL = f"""
 SELECT {SEGS_SQL}[1] AS org_id, count(DISTINCT project.id) AS projects,
        count(DISTINCT project.ancestry_numbers) AS paths
