@@ -171,6 +171,17 @@ def build_folder_structure(resolved: DataFrame) -> DataFrame:
         .cast(FOLDER_STRUCTURE).alias("folder_structure"))
 
 
+def parse_folder_json(text) -> F.Column:
+    """Folder list given as JSON text (``[{"folder_name": ..., "folder_level": ...}, ...]``) as a
+    nested folder structure. Levels may be written as numbers or strings; a level that is not
+    a whole number becomes NULL, and names keep quotes, braces and commas intact."""
+    col = F.col(text) if isinstance(text, str) else text
+    raw = F.from_json(col, "array<struct<folder_name:string,folder_level:string>>")
+    return F.transform(raw, lambda e: F.struct(
+        e["folder_name"].alias("folder_name"),
+        e["folder_level"].try_cast("bigint").alias("folder_level"))).cast(FOLDER_STRUCTURE)
+
+
 def lookup_names(ids: DataFrame, id_col: str, nodes: DataFrame, node_type: str, name_col: str) -> DataFrame:
     """Left join display names of one node type (folder or organization) onto an id column."""
     names = nodes.where(F.col("node_type") == node_type).select(

@@ -232,6 +232,14 @@ def test_folder_names_with_quotes_and_braces_survive(spark):
     assert [(f["folder_name"], f["folder_level"]) for f in fs] == [("it's}, {odd", 1)]
 
 
+def test_folder_json_keeps_odd_names_and_reads_levels_as_text_or_numbers(spark):
+    text = json.dumps([{"folder_name": "it's}, {odd", "folder_level": "1"},
+                       {"folder_name": "B", "folder_level": 2}, {"folder_name": "C", "folder_level": "x"}])
+    df = spark.createDataFrame([(text,)], "t string")
+    got = df.select(H.parse_folder_json("t").alias("fs")).first()["fs"]
+    assert [(f["folder_name"], f["folder_level"]) for f in got] == [("it's}, {odd", 1), ("B", 2), ("C", None)]
+
+
 # ---------------------------------------------------------------- labels
 
 
