@@ -319,10 +319,11 @@ def scan_ancestry_responses(responses: DataFrame) -> DataFrame:
 
 
 def flatten_ancestors(parsed: DataFrame) -> DataFrame:
-    """One row per listed ancestor: ``projectid``, ``pos`` (0 = the project), ``type``, ``id``."""
+    """One row per listed ancestor: ``projectid``, ``pos`` (0 = the project), ``type``, ``id``
+    and ``listed`` (the length of the project's list)."""
     return parsed.where(F.col("parse_status") == "ok").select(
-        "projectid", F.posexplode("ancestors").alias("pos", "a")).select(
-        "projectid", "pos", F.col("a.type").alias("type"), F.col("a.id").alias("id"))
+        "projectid", F.size("ancestors").alias("listed"), F.posexplode("ancestors").alias("pos", "a")).select(
+        "projectid", "pos", F.col("a.type").alias("type"), F.col("a.id").alias("id"), "listed")
 
 
 def resolve_from_responses(parsed: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -344,15 +345,13 @@ def resolve_from_responses(parsed: DataFrame, nodes: DataFrame) -> tuple[DataFra
     shaped = ok.withColumn("_shape_ok", F.coalesce(shape_ok, F.lit(False)))
 
     listed = flatten_ancestors(shaped.where("_shape_ok")).where(F.col("pos") > 0)
-    sizes = shaped.where("_shape_ok").select("projectid", n.alias("_size"))
     names = nodes.select(F.col("node_id").alias("_id"), F.col("display_name").alias("_name"))
-    looked = (listed.join(sizes, "projectid")
-              .join(names, F.col("id") == F.col("_id"), "left"))
+    looked = listed.join(names, F.col("id") == F.col("_id"), "left")
     per_project = looked.groupBy("projectid").agg(
         F.count_if(F.col("_id").isNull()).alias("_missing"),
         F.max(F.when(F.col("type") == "organization", F.col("_name"))).alias("organization_name"),
         F.array_sort(F.collect_list(F.when(F.col("type") == "folder", F.struct(
-            (F.col("_size") - 1 - F.col("pos")).cast("bigint").alias("folder_level"),
+            (F.col("listed") - 1 - F.col("pos")).cast("bigint").alias("folder_level"),
             F.col("_name").alias("folder_name"))))).alias("_folders"))
     resolved = per_project.where(F.col("_missing") == 0).select(
         "projectid", "organization_name",
