@@ -102,6 +102,7 @@ def unpivot_levels(wide: DataFrame, drop_empty: bool = False) -> DataFrame:
 
 
 def long_dimension(billing: DataFrame, overrides: DataFrame, min_depth: int = 0) -> DataFrame:
+    """The long project dimension: the wide dimension unpivoted to four rows per project and path."""
     return unpivot_levels(wide_dimension(billing, overrides, min_depth))
 
 

@@ -49,6 +49,7 @@ def fold_documents(per_code: DataFrame) -> DataFrame:
 
 
 def member_offer_documents(rows: DataFrame) -> DataFrame:
+    """One JSON document per member id: its codes and latest values (``{}`` when none are complete)."""
     return fold_documents(latest_value_per_code(rows))
 
 

@@ -25,6 +25,7 @@ FORECAST_SCHEMA = ("project_id string, currency string, forecast_month string, h
 
 
 def approx_distinct_projects_by_level1_folder(billing: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct projects per organization and level-1 folder (relative error ``rsd``)."""
     segs = P.segments(F.col("project.ancestry_numbers"))
     rows = billing.where(F.col("project").isNotNull() & F.col("project.ancestry_numbers").isNotNull())
     return (rows.groupBy(P.org_id(segs).alias("org_id"), P.segment(segs, 1).alias("folder_id"))
@@ -32,6 +33,8 @@ def approx_distinct_projects_by_level1_folder(billing: DataFrame, rsd: float = 0
 
 
 def approx_cost_quantiles_by_service(billing: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of per-line cost per service and currency
+    (rank error about 1/``accuracy`` of the group size)."""
     q = F.percentile_approx("cost", [0.5, 0.9, 0.99], accuracy)
     return (billing.groupBy(F.col("service.description").alias("service_description"), "currency")
             .agg(q.alias("_q"))

@@ -190,10 +190,12 @@ def lookup_names(ids: DataFrame, id_col: str, nodes: DataFrame, node_type: str,
 
 
 def lookup_folder_names(ids: DataFrame, id_col: str, nodes: DataFrame, name_col: str = "folder_name") -> DataFrame:
+    """Adds each folder id's display name (NULL when the id is not a folder of the tree)."""
     return lookup_names(ids, id_col, nodes, "folder", name_col)
 
 
 def lookup_org_names(ids: DataFrame, id_col: str, nodes: DataFrame, name_col: str = "organization_name") -> DataFrame:
+    """Adds each organization id's display name (NULL when the id is not an organization)."""
     return lookup_names(ids, id_col, nodes, "organization", name_col)
 
 

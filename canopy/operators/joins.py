@@ -20,6 +20,7 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_row_limit(df: DataFrame) -> int:
+    """The session's broadcast bound in rows (``canopy.broadcast.maxRows``, default 500,000)."""
     value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 

@@ -22,6 +22,7 @@ SEGS_SQL = "list_filter(string_split(project.ancestry_numbers, '/'), lambda x: x
 
 
 def money_sql(expr: str) -> str:
+    """Exact money sum of an expression in DuckDB SQL, as double."""
     return f"sum(({expr})::DECIMAL(24,6))::DOUBLE"
 
 

@@ -18,6 +18,7 @@ from canopy.sources.tables import BILLING, OVERRIDES, read_table
 
 
 def wide_sql(min_depth: int = 0) -> str:
+    """The wide dimension in DuckDB SQL for paths with at least ``min_depth`` folders."""
     return f"""
 WITH p AS (
   SELECT DISTINCT project.id AS id, segs[1] AS org, segs[2] AS l1, segs[3] AS l2, segs[4] AS l3,

@@ -23,8 +23,10 @@ def top_value(df: DataFrame, value: Column) -> str | None:
 
 
 def most_billed_project(billing: DataFrame) -> str | None:
+    """The project id with the most usage lines."""
     return top_value(billing, F.col("project.id"))
 
 
 def most_billed_level1_folder(billing: DataFrame) -> str | None:
+    """The level-1 folder id with the most usage lines."""
     return top_value(billing, P.segment(P.segments(F.col("project.ancestry_numbers")), 1))

@@ -25,6 +25,7 @@ SCORES = "member_scores"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of one table of a table set."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

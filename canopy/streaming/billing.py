@@ -73,6 +73,7 @@ DAILY_SCHEMA = "project_id string, usage_date date, currency string, total_cost
 
 
 def current_daily_cost(spark: SparkSession, changelog: str) -> DataFrame:
+    """The current daily totals: the latest change per (project, day, currency)."""
     from pyspark.sql.types import StructType
 
     schema = StructType.fromDDL(DAILY_SCHEMA)

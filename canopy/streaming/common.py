@@ -44,6 +44,7 @@ def job_location(spark: SparkSession, job: str, source: str, out_root: str | Non
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None):
+    """A file stream over a table's Parquet files, optionally capped per micro-batch."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -23,6 +23,7 @@ STREAM_MEMBER_DOCUMENTS_SQL = MEMBER_OFFER_DOCUMENTS_SQL
 
 
 def current_documents(spark: SparkSession, changelog: str) -> DataFrame:
+    """The current document per member, folded from the latest pair per (member, code)."""
     pairs = latest_per_key(read_changes(spark, changelog, StructType.fromDDL(PAIR_SCHEMA)), ["id_no", "modelCode"])
     return Doc.fold_documents(pairs)
 
