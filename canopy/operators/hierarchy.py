@@ -279,6 +279,26 @@ def stamp_audit(rows: DataFrame, user, ts) -> DataFrame:
     return rows.withColumns({"create_user": u.cast("string"), "create_timestamp": t})
 
 
+def refresh_changes(hierarchy: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What a refresh does to each project it resolves: ``inserted`` (no stored row),
+    ``unchanged`` (every stored row has the same organization and folder list) or ``updated``,
+    with the number of stored rows it replaces and the new organization and folder names."""
+    stored = hierarchy.select(
+        F.col("projectid").alias("_pid"),
+        F.struct(F.col("organization_name").alias("o"), F.col("folder_structure").alias("f")).alias("_row"))
+    per_project = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("stored_rows"),
+                                             F.collect_set("_row").alias("_rows"))
+    new_row = F.struct(F.col("organization_name").alias("o"), F.col("folder_structure").alias("f"))
+    j = fresh.join(per_project, fresh["projectid"] == per_project["_pid"], "left")
+    same = F.forall("_rows", lambda r: (r["o"].eqNullSafe(new_row["o"])) & (r["f"].eqNullSafe(new_row["f"])))
+    change = (F.when(F.col("_pid").isNull(), F.lit("inserted"))
+              .when(same, F.lit("unchanged")).otherwise(F.lit("updated")))
+    return j.select("projectid", change.alias("change"),
+                    F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"),
+                    F.col("organization_name").alias("new_org"),
+                    F.transform("folder_structure", lambda f: f["folder_name"]).alias("new_folders"))
+
+
 def stale_hierarchy_rows(hierarchy: DataFrame, chains: Chains) -> DataFrame:
     """Stored rows of resolved projects whose organization name or folder names have changed."""
     current = resolved_projects(chains).select(

@@ -236,6 +236,33 @@ def hierarchy_refresh(spark: SparkSession, tables_dir: str, user: str = DEFAULT_
     return table
 
 
+HIERARCHY_REFRESH_CHANGES_SQL = f"""WITH RECURSIVE {CHAINS_SQL},
+up AS (SELECT f.* FROM fresh f JOIN requested q ON q.projectid = f.projectid),
+st AS (SELECT projectid, count(*) AS n FROM folder_hierarchy GROUP BY projectid),
+same AS (
+  SELECT u.projectid,
+         bool_and(h.organization_name IS NOT DISTINCT FROM u.organization_name
+                  AND h.folder_structure IS NOT DISTINCT FROM u.folder_structure) AS all_same
+  FROM up u JOIN folder_hierarchy h ON h.projectid = u.projectid GROUP BY u.projectid)
+SELECT u.projectid,
+       CASE WHEN st.projectid IS NULL THEN 'inserted' WHEN same.all_same THEN 'unchanged' ELSE 'updated' END
+         AS change,
+       coalesce(st.n, 0) AS stored_rows, u.organization_name AS new_org,
+       list_transform(u.folder_structure, lambda f: f.folder_name) AS new_folders
+FROM up u LEFT JOIN st ON st.projectid = u.projectid LEFT JOIN same ON same.projectid = u.projectid
+"""
+
+
+def hierarchy_refresh_changes(spark: SparkSession, tables_dir: str, request_file: str | None = None) -> DataFrame:
+    """What a hierarchy refresh would do to each requested project that resolves: inserted,
+    updated or unchanged, with the stored rows it replaces and the new names."""
+    _, chains = _chains(spark, tables_dir)
+    requested = _requested(spark, tables_dir, request_file)
+    fresh = (H.build_folder_structure(H.resolved_projects(chains))
+             .join(requested, "projectid", "left_semi"))
+    return H.refresh_changes(read_table(spark, tables_dir, HIERARCHY), fresh)
+
+
 HIERARCHY_REFRESH_FROM_RESPONSES_SQL = """
 WITH latest AS (
   SELECT projectid, arg_max(response, fetched_at) AS response FROM ancestry_responses GROUP BY projectid

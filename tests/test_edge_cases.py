@@ -204,6 +204,19 @@ def test_upsert_replaces_only_resolved_projects(spark):
         rows_of(out, "projectid", "organization_name", "create_user")
 
 
+def test_refresh_changes_classify_each_project(spark):
+    chains = H.walk_chains(_tree(spark))
+    fresh = H.build_folder_structure(H.resolved_projects(chains))
+    stored = spark.createDataFrame([
+        ("p", "Org", [("Twenty", 1), ("Thirty", 2)], "u", T0),
+        ("q", "Org", [("Old", 1)], "u", T0), ("q", "Org", [], "u", T0),
+    ], HIERARCHY_DDL)
+    got = {r["projectid"]: (r["change"], r["stored_rows"]) for r in H.refresh_changes(stored, fresh).collect()}
+    assert got == {"p": ("unchanged", 1), "q": ("updated", 2)}
+    none_stored = H.refresh_changes(stored.where("projectid = 'zzz'"), fresh).collect()
+    assert {r["change"] for r in none_stored} == {"inserted"}
+
+
 def test_responses_resolve_only_complete_chains(spark):
     tree = _tree(spark)
     body = {"ancestor": [{"resourceId": {"type": "project", "id": "p"}},
