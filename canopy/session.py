@@ -3,7 +3,8 @@
 Adaptive execution re-plans joins from measured sizes and splits skewed partitions (the
 hottest project carries about a tenth of all usage lines); the UTC session time zone makes
 timestamps print as they are stored. Jobs do not depend on it: every date they derive is
-computed in UTC explicitly. Shuffle width and file split size are per-cluster choices.
+computed in UTC explicitly. Shuffle width and file split size are per-cluster choices, as is
+``canopy.broadcast.maxRows``, the row bound below which a counted join side is broadcast.
 """
 
 from __future__ import annotations
