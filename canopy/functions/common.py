@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Money is summed as a decimal so that a total never depends on how rows are partitioned.
-# Billing amounts carry at most six decimals.
-MONEY = "decimal(24,6)"
+# Twelve decimals keep the smallest unit prices exact.
+MONEY = "decimal(28,12)"
 
 
 def money_sum(c: Column | str) -> Column:
@@ -16,11 +16,6 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(col.cast(MONEY)).cast("double")
 
 
-def money_sum_or_zero(c: Column | str) -> Column:
-    """As ``money_sum`` but 0 for an empty group."""
-    return F.coalesce(money_sum(c), F.lit(0.0))
-
-
 def credit_total(credits: Column | str) -> Column:
     """Per-row sum of every credit amount, named or not, as an exact decimal (0 when none)."""
     arr = F.col(credits) if isinstance(credits, str) else credits

@@ -326,7 +326,7 @@ def repeated_billing_rows(billing: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") >= 2).select(
         F.col("project.id").alias("project_id"), "usage_start_time",
         F.col("sku.id").alias("sku_id"), "cost", "export_time", "copies",
-        (F.col("cost").cast(MONEY) * (F.col("copies") - 1)).cast("double").alias("extra_cost"),
+        (F.col("cost").cast(MONEY) * (F.col("copies") - 1).cast("decimal(9,0)")).cast("double").alias("extra_cost"),
     )
 
 
@@ -406,21 +406,33 @@ def project_share_of_org_cost(billing: DataFrame) -> DataFrame:
                     F.col("_org_cost").cast("double").alias("total_cost_by_org")))
 
 
+def credit_share_by_folder(billing: DataFrame) -> DataFrame:
+    """Gross cost, credits and the share of cost they took off, per invoice month, organization,
+    level-1 folder and currency; lines without a project, path or folder have NULL ids."""
+    segs = P.segments(F.col("project.ancestry_numbers"))
+    sums = (billing.groupBy(F.col("invoice.month").alias("invoice_month"), P.org_id(segs).alias("org_id"),
+                            P.segment(segs, 1).alias("folder_id"), "currency")
+            .agg(F.sum(F.col("cost").cast(MONEY)).alias("_gross"), F.sum(credit_total("credits")).alias("_credits")))
+    gross, credits = F.col("_gross").cast("double"), F.col("_credits").cast("double")
+    return sums.select("invoice_month", "org_id", "folder_id", "currency", gross.alias("gross"), credits.alias("credits"),
+                       F.when(F.col("_gross") != 0, -credits / gross).alias("credit_share"))
+
+
 def org_cost_window(billing: DataFrame, ancestry: DataFrame) -> DataFrame:
     """Organization total attached to each distinct project and path, restricted to projects
     present in an ancestry table (``projectid`` column), joined as a semi-join so repeated
-    ancestry rows cannot inflate it.
+    ancestry rows cannot inflate it. Usage lines are summed per project and path before the join.
 
     The total is what ``sum(cost) OVER (PARTITION BY org)`` gives, computed as a per-org
     aggregate joined back: a window over a handful of organizations would put each
     organization's rows into one task, while the aggregate combines them map-side.
     """
-    ids = sized_side(ancestry.select(F.col("projectid").alias("_pid")).distinct())
-    scoped = billing.join(ids, billing["project.id"] == ids["_pid"], "left_semi")
-    per_path = (scoped.where(F.col("project.ancestry_numbers").isNotNull())
-                .groupBy(F.col("project.id").alias("projectid"),
-                         F.col("project.ancestry_numbers").alias("path"))
-                .agg(F.sum(F.col("cost").cast(MONEY)).alias("_cost"))
+    ids = ancestry.select(F.col("projectid").alias("_pid")).distinct()
+    summed = (billing.where(F.col("project.ancestry_numbers").isNotNull())
+              .groupBy(F.col("project.id").alias("projectid"),
+                       F.col("project.ancestry_numbers").alias("path"))
+              .agg(F.sum(F.col("cost").cast(MONEY)).alias("_cost")))
+    per_path = (summed.join(ids, summed["projectid"] == ids["_pid"], "left_semi")
                 .withColumn("org_id", P.org_id(P.segments("path"))))
     totals = sized_side(per_path.groupBy(F.col("org_id").alias("_org"))
                         .agg(F.sum("_cost").alias("_total")))

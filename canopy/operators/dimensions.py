@@ -157,16 +157,22 @@ def cost_by_folder(billing: DataFrame, long: DataFrame, names: list[str] | None
 
 
 def cost_by_folder_id(billing: DataFrame, long: DataFrame) -> DataFrame:
-    """Cost per folder id and level, counting every (usage line, long row) pair like the
-    name-based report but keeping folders that share a name apart."""
-    rows = long.where(F.col("folder_id").isNotNull())
-    per_project = _project_costs(billing)
-    pairs = rows.join(per_project, rows["projectid"] == per_project["_pid"])
-    return (pairs.groupBy("folder_id", "level")
-            .agg(F.max("folder_name").alias("folder_name"),
-                 F.count_distinct("projectid").alias("projects"),
-                 F.sum("_cost").cast("double").alias("total_cost"))
-            .select("folder_id", "level", "folder_name", "projects", "total_cost"))
+    """Cost per folder id and level, each usage line counted once, under the folders of its own path.
+
+    A project that moved has its earlier cost under its earlier folders. Names come from the long
+    dimension; folders that share a name stay apart. Lines are summed per project and path first.
+    """
+    segs = P.segments(F.col("path"))
+    summed = (_billed(billing).groupBy(F.col("project.id").alias("projectid"), F.col("project.ancestry_numbers").alias("path"))
+              .agg(F.sum(F.col("cost").cast(MONEY)).alias("_cost")))
+    levels = F.array(*[F.struct(F.lit(str(k)).alias("level"), c.alias("folder_id"))
+                       for k, c in enumerate(P.level_ids(segs, LEVELS), start=1)])
+    costs = (summed.select("projectid", "_cost", F.inline(levels)).where(F.col("folder_id").isNotNull())
+             .groupBy("folder_id", "level")
+             .agg(F.count_distinct("projectid").alias("projects"), F.sum("_cost").cast("double").alias("total_cost")))
+    names = (long.where(F.col("folder_id").isNotNull()).groupBy("folder_id", "level")
+             .agg(F.max("folder_name").alias("folder_name")))
+    return costs.join(names, ["folder_id", "level"], "left").select("folder_id", "level", "folder_name", "projects", "total_cost")
 
 
 def cost_for_folder(billing: DataFrame, long: DataFrame, name: str) -> DataFrame:
@@ -240,7 +246,7 @@ def cost_lines_with_levels_left(billing: DataFrame, long: DataFrame) -> DataFram
     b = _billed(billing).select(F.col("project.id").alias("project_id"),
                                 F.col("project.ancestry_numbers").alias("_bpath"),
                                 "cost", "usage_start_time")
-    j = b.join(combos, (b["project_id"] == combos["_pid"]) & b["_bpath"].eqNullSafe(combos["_path"]))
+    j = b.join(combos, b["project_id"].eqNullSafe(combos["_pid"]) & b["_bpath"].eqNullSafe(combos["_path"]))
     return j.select("project_id", "cost", "usage_start_time", F.col("_org").alias("organization_id"),
                     *[f"level_{k}_name" for k in range(1, LEVELS + 1)])
 

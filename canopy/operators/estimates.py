@@ -3,17 +3,16 @@
 The sketches are Spark's own (HyperLogLog++ for distinct counts, Greenwald-Khanna for
 quantiles); they merge map-side, so a hot group costs no more than a cold one.
 
-The forecast fits a least-squares line to each project's daily cost, with days that have no
-usage counted as zero, and sums the line over the days of the next invoice month. All terms of
-the fit are sums, computed in one aggregation per project; the zero days enter through
-closed-form sums over the day range, so no calendar needs to be materialized.
+The forecast is a capped mean of each project's daily cost: days above the project's 90th percentile
+count as that percentile, and days without usage as zero. Single expensive days would otherwise
+be carried into the next month, where they seldom repeat.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions import paths as P
@@ -21,7 +20,7 @@ from canopy.functions.common import MONEY, utc_date
 
 
 FORECAST_SCHEMA = ("project_id string, currency string, forecast_month string, history_days int, "
-                   "mean_daily_cost double, trend_per_day double, naive_cost double, forecast_cost double")
+                   "mean_daily_cost double, naive_cost double, forecast_cost double")
 
 
 def approx_distinct_projects_by_level1_folder(billing: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -42,45 +41,31 @@ def approx_cost_quantiles_by_service(billing: DataFrame, accuracy: int = 10_000)
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def project_cost_forecast(billing: DataFrame) -> DataFrame:
-    """Next invoice month's cost per project and currency from a linear fit of daily cost.
+def project_cost_forecast(billing: DataFrame, cap_quantile: float = 0.9) -> DataFrame:
+    """Next month's cost per project and currency from a capped mean of daily cost.
 
-    The next month is the one after the latest invoice month in the data. Columns:
-    ``project_id``, ``currency``, ``forecast_month`` (``YYYYMM``), ``history_days`` (days from
-    the project's first usage day to the last usage day in the data), ``mean_daily_cost``,
-    ``trend_per_day`` (slope of the fit), ``naive_cost`` (mean daily cost times the month's
-    days) and ``forecast_cost`` (the fitted line summed over the month, never below zero).
+    The next month is the one after the last usage day. Columns: ``project_id``, ``currency``,
+    ``forecast_month`` (``YYYYMM``), ``history_days`` (from the project's first usage day to the last
+    usage day in the data), ``mean_daily_cost``, ``naive_cost`` (that mean times the month's days) and
+    ``forecast_cost`` (the same with every day capped at the project's ``cap_quantile``, never below zero).
     """
     b = billing.where(F.col("project").isNotNull()).select(
-        F.col("project.id").alias("project_id"), "currency", "cost",
-        utc_date("usage_start_time").alias("day"), F.col("invoice.month").alias("month"))
-    # The data's last usage day and invoice month: one row, fetched as literals.
-    last_day, last_month = b.agg(F.max("day"), F.max("month")).first()
+        F.col("project.id").alias("project_id"), "currency", "cost", utc_date("usage_start_time").alias("day"))
+    last_day = b.agg(F.max("day")).first()[0]  # one value, used as a literal
     if last_day is None:
         return b.sparkSession.createDataFrame([], FORECAST_SCHEMA)
-    start = dt.date(int(last_month[:4]), int(last_month[4:6]), 1)
-    m_start = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    m_end = (m_start.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+    m_start = (last_day.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    month_days = ((m_start.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - m_start).days
     daily = (b.groupBy("project_id", "currency", "day")
              .agg(F.sum(F.col("cost").cast(MONEY)).cast("double").alias("y")))
-    # sum(x * y) with x counted from the first day d0 is sum(day * y) - d0 * sum(y).
-    sums = (daily.groupBy("project_id", "currency")
-            .agg(F.min("day").alias("d0"), F.sum("y").alias("sy"),
-                 F.sum(F.unix_date("day").cast("double") * F.col("y")).alias("sdy"))
-            .withColumn("sxy", F.col("sdy") - F.unix_date("d0").cast("double") * F.col("sy"))
-            .withColumns({"last_day": F.lit(last_day), "m_start": F.lit(m_start), "m_end": F.lit(m_end),
-                          "forecast_month": F.lit(m_start.strftime("%Y%m"))}))
-    n = (F.datediff("last_day", "d0") + 1).cast("double")
-    sx = n * (n - 1) / 2
-    sxx = (n - 1) * n * (2 * n - 1) / 6
-    den = n * sxx - sx * sx
-    slope = F.when(den > 0, (n * F.col("sxy") - sx * F.col("sy")) / den).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * sx) / n
-    m = (F.datediff("m_end", "m_start") + 1).cast("double")
-    xs, xe = F.datediff("m_start", "d0").cast("double"), F.datediff("m_end", "d0").cast("double")
-    linear = intercept * m + slope * m * (xs + xe) / 2
-    return sums.select(
-        "project_id", "currency", "forecast_month", n.cast("int").alias("history_days"),
-        (F.col("sy") / n).alias("mean_daily_cost"), slope.alias("trend_per_day"),
-        (F.col("sy") / n * m).alias("naive_cost"),
-        F.greatest(linear, F.lit(0.0)).alias("forecast_cost"))
+    per_project = daily.groupBy("project_id", "currency").agg(  # at most one entry per calendar day
+        F.min("day").alias("d0"), F.percentile("y", cap_quantile).alias("cap"), F.sort_array(F.collect_list("y")).alias("ys"))
+    n = F.datediff(F.lit(last_day), "d0") + 1
+
+    def total(day_cost) -> Column:
+        return F.aggregate("ys", F.lit(0.0), lambda acc, y: acc + day_cost(y))
+
+    return per_project.select(
+        "project_id", "currency", F.lit(m_start.strftime("%Y%m")).alias("forecast_month"), n.cast("int").alias("history_days"),
+        (total(lambda y: y) / n).alias("mean_daily_cost"), (total(lambda y: y) / n * month_days).alias("naive_cost"),
+        F.greatest(total(lambda y: F.least(y, F.col("cap"))) / n * month_days, F.lit(0.0)).alias("forecast_cost"))

@@ -51,7 +51,7 @@ class Chains:
     outcome: DataFrame
 
 
-def walk_chains(nodes: DataFrame, max_rounds: int = 10_000) -> Chains:
+def walk_chains(nodes: DataFrame) -> Chains:
     """Follow parent pointers from every non-organization node until each chain ends."""
     spark = nodes.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -66,7 +66,7 @@ def walk_chains(nodes: DataFrame, max_rounds: int = 10_000) -> Chains:
         F.array(F.col("node_id")).alias("visited"), F.lit(True).alias("via_folders"))
 
     steps, outcomes = [], []
-    for _ in range(max_rounds):
+    while True:  # the visited list ends every chain
         j = frontier.join(tree, frontier["cur"] == tree["_nid"], "left")
         state = (F.when(F.col("cur").isNull() | F.col("_nid").isNull(), F.lit(MISSING_PARENT))
                  .when(F.array_contains(F.col("visited"), F.col("cur")), F.lit(CYCLE))
@@ -88,8 +88,6 @@ def walk_chains(nodes: DataFrame, max_rounds: int = 10_000) -> Chains:
             (F.col("via_folders") & (F.col("_ntype") == "folder")).alias("via_folders"))
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError(f"parent chains did not end within {max_rounds} rounds")
 
     def union(parts):
         out = parts[0]
@@ -299,6 +297,32 @@ def refresh_changes(hierarchy: DataFrame, fresh: DataFrame) -> DataFrame:
                     F.transform("folder_structure", lambda f: f["folder_name"]).alias("new_folders"))
 
 
+def _snapshot_entries(hierarchy: DataFrame) -> DataFrame:
+    """Distinct (projectid, organization_name, folders) with folder names in level order."""
+    named = F.filter(F.coalesce("folder_structure", F.array().cast(FOLDER_STRUCTURE)),
+                     lambda e: e.isNotNull() & e["folder_name"].isNotNull())
+    ordered = F.sort_array(F.transform(named, lambda e: F.struct(e["folder_level"].alias("l"), e["folder_name"].alias("n"))))
+    return hierarchy.select("projectid", "organization_name", F.transform(ordered, lambda e: e["n"]).alias("folders")).distinct()
+
+
+def snapshot_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Entries that only one of two hierarchy snapshots holds.
+
+    ``snapshot`` names the one that holds it; ``change`` is ``added`` or ``removed`` if the other has
+    no row of that project, else ``changed``. One aggregation over both snapshots finds the entries, a
+    second one the projects.
+    """
+    both = (_snapshot_entries(earlier).withColumn("_later", F.lit(0))
+            .unionByName(_snapshot_entries(later).withColumn("_later", F.lit(1))))
+    single = (both.groupBy("projectid", "organization_name", "folders")
+              .agg(F.count("*").alias("_n"), F.max("_later").alias("_later")).where("_n = 1"))
+    known = both.groupBy(F.col("projectid").alias("_pid")).agg(F.count_distinct("_later").alias("_in"))
+    change = F.when(F.col("_in") == 2, "changed").when(F.col("_later") == 1, "added").otherwise("removed")
+    return single.join(known, F.col("projectid").eqNullSafe(F.col("_pid"))).select(
+        "projectid", F.when(F.col("_later") == 1, "later").otherwise("earlier").alias("snapshot"), change.alias("change"),
+        "organization_name", "folders")
+
+
 def stale_hierarchy_rows(hierarchy: DataFrame, chains: Chains) -> DataFrame:
     """Stored rows of resolved projects whose organization name or folder names have changed."""
     current = resolved_projects(chains).select(
@@ -331,7 +355,9 @@ def scan_ancestry_responses(responses: DataFrame) -> DataFrame:
     latest = (responses.groupBy("projectid")
               .agg(F.max("fetched_at").alias("fetched_at"),
                    F.max_by("response", "fetched_at").alias("response")))
-    parsed = latest.withColumn("_j", F.from_json("response", ANCESTRY_SCHEMA, {"mode": "PERMISSIVE"}))
+    # As the only element of an array, a body with text before or after the JSON does not parse.
+    parsed = latest.withColumn("_all", F.from_json(
+        F.concat(F.lit("["), "response", F.lit("]")), f"array<{ANCESTRY_SCHEMA}>")).withColumn("_j", F.when(F.size("_all") == 1, F.get("_all", F.lit(0))))
     anc = F.transform(F.col("_j.ancestor"), lambda a: F.struct(a["resourceId"]["type"].alias("type"),
                                                                a["resourceId"]["id"].alias("id")))
     status = (F.when(F.col("_j.ancestor").isNotNull(), "ok")

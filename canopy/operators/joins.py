@@ -3,8 +3,8 @@
 Billing grows with usage; the tables it is joined to (dimensions, pivots, lists of ids) grow
 with the number of projects. When such a side is small enough, broadcasting it avoids
 shuffling the usage lines at all, and a hot project costs nothing extra. Its size is not known
-in advance, so ``sized_side`` materializes it once (checkpoint), counts it, and marks it for
-broadcast only below a row bound. Above the bound it is returned unchanged and Spark
+in advance, so ``sized_side`` materializes it once (checkpoint), measures it, and marks it for
+broadcast only below a bound in bytes. Above the bound it is returned unchanged and Spark
 shuffles both sides, with adaptive execution splitting skewed partitions.
 """
 
@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 
 from canopy.sinks.tables import cut_lineage
 
-BROADCAST_ROWS_CONF = "canopy.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_BYTES_CONF = "canopy.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_row_limit(df: DataFrame) -> int:
-    """The session's broadcast bound in rows (``canopy.broadcast.maxRows``, default 500,000)."""
-    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
+def broadcast_byte_limit(df: DataFrame) -> int:
+    """The session's broadcast bound in bytes (``canopy.broadcast.maxBytes``, default 32 MB)."""
+    value = df.sparkSession.conf.get(BROADCAST_BYTES_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_BYTES
 
 
-def sized_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """The side materialized once, and marked for broadcast if it has at most ``max_rows`` rows."""
-    limit = broadcast_row_limit(df) if max_rows is None else max_rows
+def sized_side(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """The side materialized once, and marked for broadcast if its rows, written as JSON, have at
+    most ``max_bytes`` bytes in all."""
+    limit = broadcast_byte_limit(df) if max_bytes is None else max_bytes
     side = cut_lineage(df)
-    return F.broadcast(side) if side.count() <= limit else side
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(side) if size <= limit else side

@@ -359,3 +359,18 @@ FROM r LEFT JOIN ch ON r.node_id = ch.node_id AND r.currency = ch.currency
 def folder_cost_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subtree cost against direct cost plus children's subtree costs, per node and currency."""
     return C.folder_cost_reconciliation(_billing(spark, tables_dir))
+
+
+CREDIT_SHARE_BY_FOLDER_SQL = f"""
+SELECT invoice_month, org_id, folder_id, currency, gross::DOUBLE AS gross, credits::DOUBLE AS credits,
+       CASE WHEN gross <> 0 THEN -credits::DOUBLE / gross::DOUBLE END AS credit_share
+FROM (SELECT invoice.month AS invoice_month, {SEGS_SQL}[1] AS org_id, {SEGS_SQL}[2] AS folder_id, currency,
+             sum(cost::DECIMAL(24,6)) AS gross, sum(cr) AS credits
+      FROM (SELECT *, (SELECT coalesce(sum(x.amount::DECIMAL(24,6)), 0) FROM (SELECT unnest(credits) AS x)) AS cr FROM billing_export)
+      GROUP BY ALL)
+"""
+
+
+def credit_share_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credits as a share of gross cost per level-1 folder and invoice month."""
+    return C.credit_share_by_folder(read_table(spark, tables_dir, BILLING))

@@ -148,12 +148,12 @@ def cost_by_folder(spark: SparkSession, tables_dir: str, names: list[str] | None
 
 
 COST_BY_FOLDER_ID_SQL = f"""
-WITH l AS ({LONG_DIMENSION_SQL}),
-p AS (SELECT project.id AS pid, sum(cost::DECIMAL(24,6)) AS c FROM billing_export
-      WHERE project IS NOT NULL GROUP BY project.id)
-SELECT l.folder_id, l.level, max(l.folder_name) AS folder_name, count(DISTINCT l.projectid) AS projects,
-       sum(p.c)::DOUBLE AS total_cost
-FROM l JOIN p ON p.pid = l.projectid WHERE l.folder_id IS NOT NULL GROUP BY l.folder_id, l.level
+WITH l AS (SELECT folder_id, level, max(folder_name) AS folder_name FROM ({LONG_DIMENSION_SQL}) GROUP BY ALL),
+b AS (SELECT project.id AS pid, cost, {SEGS_SQL} AS segs FROM billing_export WHERE project IS NOT NULL),
+f AS (SELECT pid, cost, segs[k + 1] AS folder_id, k::VARCHAR AS level FROM b, range(1, 5) AS r(k))
+SELECT f.folder_id, f.level, max(l.folder_name) AS folder_name, count(DISTINCT f.pid) AS projects,
+       sum(f.cost::DECIMAL(24,6))::DOUBLE AS total_cost
+FROM f LEFT JOIN l ON l.folder_id = f.folder_id AND l.level = f.level WHERE f.folder_id IS NOT NULL GROUP BY f.folder_id, f.level
 """
 
 

@@ -16,8 +16,9 @@ from canopy.operators import costs as C
 from canopy.operators import hierarchy as H
 from canopy.plans import costs as cost_jobs
 from canopy.plans.costs import SEGS_SQL, money_sql
-from canopy.sinks.tables import default_output_root, new_run_id, publish_snapshot, write_new_table
-from canopy.sources.tables import BILLING, HIERARCHY, NODES, PROJECT_LIST, RESPONSES, read_table
+from canopy.sinks.tables import default_output_root, latest_table, new_run_id, publish_snapshot, write_new_table
+from canopy.sources.files import scan_project_ids
+from canopy.sources.tables import BILLING, HIERARCHY, HIERARCHY_NEXT, NODES, PROJECT_LIST, RESPONSES, read_table
 
 DEFAULT_USER = "hierarchy-refresh"
 
@@ -110,10 +111,11 @@ WHERE o.start_id IS NULL OR NOT (o.status = 'resolved' AND o.via)
 """
 
 
-def _requested(spark: SparkSession, tables_dir: str, request_file: str | None = None) -> DataFrame:
-    """Requested ids from the table set's request lines, or from a text file of raw lines."""
-    if request_file is not None:
-        return H.requested_ids(spark.read.text(request_file), "value")
+def _requested(spark: SparkSession, tables_dir: str, request_file: str | None = None,
+               project_id: str | None = None) -> DataFrame:
+    """Requested ids: one given id, a text file of raw lines, or the table set's request lines."""
+    if request_file is not None or project_id is not None:
+        return scan_project_ids(spark, request_file, project_id)
     return H.requested_ids(read_table(spark, tables_dir, PROJECT_LIST))
 
 
@@ -211,22 +213,24 @@ FROM up
 
 
 def hierarchy_refresh(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER, ts=None,
-                      out_root: str | None = None, request_file: str | None = None) -> DataFrame:
+                      out_root: str | None = None, request_file: str | None = None,
+                      project_id: str | None = None, continue_run: bool = False) -> DataFrame:
     """Resolve the requested projects through the tree and upsert their hierarchy rows.
 
-    Requests are the table set's request lines, or the raw lines of ``request_file``. ``ts``
+    Requests are the table set's request lines, the raw lines of ``request_file``, or ``project_id``.
+    With ``continue_run`` the rows go into the last published snapshot instead of the table set's. ``ts``
     defaults to the tree's latest ``update_time``, the moment the resolved names are valid
     for, which also keeps reruns identical. Publishes a new snapshot of the hierarchy table
     and writes the unresolved requests as error rows; returns the new snapshot.
     """
     nodes, chains = _chains(spark, tables_dir)
-    requested = _requested(spark, tables_dir, request_file)
-    stored = read_table(spark, tables_dir, HIERARCHY)
+    requested = _requested(spark, tables_dir, request_file, project_id)
+    root = f"{out_root or default_output_root(spark)}"
+    stored = latest_table(spark, f"{root}/folder_hierarchy", read_table(spark, tables_dir, HIERARCHY), continue_run)
     ts = ts if ts is not None else _audit_time(nodes, "update_time")
     resolved = (H.build_folder_structure(H.resolved_projects(chains))
                 .join(requested, "projectid", "left_semi"))
     fresh = H.stamp_audit(resolved, user, ts)
-    root = f"{out_root or default_output_root(spark)}"
     run = new_run_id()
     write_new_table(H.unresolved_projects(requested, nodes, chains)
                     .select(F.lit("hierarchy").alias("stage"), F.col("projectid").alias("item_key"),
@@ -310,22 +314,24 @@ FROM up
 
 def hierarchy_refresh_from_responses(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER,
                                      ts=None, out_root: str | None = None,
-                                     request_file: str | None = None) -> DataFrame:
+                                     request_file: str | None = None, project_id: str | None = None,
+                                     continue_run: bool = False) -> DataFrame:
     """Upsert the stored hierarchy from saved ancestry lookup responses, names from the tree.
 
     The latest response per project counts. Unparsable and error bodies are quarantined with
     their text; requests that do not resolve become error rows. ``ts`` defaults to the latest
-    ``fetched_at``. Publishes a new snapshot of the hierarchy table and returns it.
+    ``fetched_at``. Publishes a new snapshot of the hierarchy table and returns it; ``project_id``
+    and ``continue_run`` work as in ``hierarchy_refresh``.
     """
     nodes = read_table(spark, tables_dir, NODES)
     responses = read_table(spark, tables_dir, RESPONSES)
-    requested = _requested(spark, tables_dir, request_file)
-    stored = read_table(spark, tables_dir, HIERARCHY)
+    requested = _requested(spark, tables_dir, request_file, project_id)
+    root = f"{out_root or default_output_root(spark)}"
+    stored = latest_table(spark, f"{root}/folder_hierarchy", read_table(spark, tables_dir, HIERARCHY), continue_run)
     ts = ts if ts is not None else _audit_time(responses, "fetched_at")
     parsed = H.scan_ancestry_responses(responses)
     resolved, failures = H.resolve_from_responses(parsed, nodes)
     fresh = H.stamp_audit(resolved.join(requested, "projectid", "left_semi"), user, ts)
-    root = f"{out_root or default_output_root(spark)}"
     run = new_run_id()
     latest = responses.groupBy("projectid").agg(F.max_by("response", "fetched_at").alias("response"))
     write_new_table(parsed.where(F.col("parse_status") != "ok")
@@ -362,6 +368,29 @@ def delete_projects(spark: SparkSession, tables_dir: str, ids=None, out_root: st
     return table
 
 
+def _entries_sql(table: str) -> str:
+    return f"""SELECT DISTINCT projectid, organization_name, coalesce(list_transform(list_sort(list_transform(
+  list_filter(folder_structure, lambda e: e.folder_name IS NOT NULL),
+  lambda e: {{'l': coalesce(e.folder_level, -9223372036854775808), 'n': e.folder_name}})), lambda e: e.n), []) AS folders FROM {table}"""
+
+
+HIERARCHY_SNAPSHOT_DIFF_SQL = f"""
+WITH a AS ({_entries_sql("folder_hierarchy")}), b AS ({_entries_sql("folder_hierarchy_next")}),
+d AS (SELECT 'earlier' AS snapshot, * FROM (FROM a EXCEPT FROM b) UNION ALL SELECT 'later', * FROM (FROM b EXCEPT FROM a))
+SELECT projectid, snapshot,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM a WHERE a.projectid IS NOT DISTINCT FROM d.projectid) THEN 'added'
+            WHEN NOT EXISTS (SELECT 1 FROM b WHERE b.projectid IS NOT DISTINCT FROM d.projectid) THEN 'removed'
+            ELSE 'changed' END AS change,
+       organization_name, folders
+FROM d
+"""
+
+
+def hierarchy_snapshot_diff(spark: SparkSession, tables_dir: str, earlier: str = HIERARCHY, later: str = HIERARCHY_NEXT) -> DataFrame:
+    """Projects whose organization or folder names differ between two published hierarchy tables."""
+    return H.snapshot_diff(read_table(spark, tables_dir, earlier), read_table(spark, tables_dir, later))
+
+
 HIERARCHY_FOLDER_ROWS_SQL = """
 SELECT projectid, organization_name, e.folder_name, e.folder_level
 FROM (SELECT projectid, organization_name, unnest(folder_structure) AS e FROM folder_hierarchy)

@@ -1,9 +1,8 @@
 """Daily billing load into a table partitioned by ingestion date.
 
 The load for day D writes exactly the rows that arrived on D (late rows included, whatever
-their usage day) with dynamic partition overwrite: only partition D is replaced, other days
-stay as they are, and Spark stages the new files and moves them into place at commit, so a
-rerun after a stop leaves exactly one copy of D.
+their usage day) into that day's own folder: partition D is replaced even if no row is left for
+it, other days stay as they are, and a rerun after a stop leaves exactly one copy of D.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.plans.params import top_value
-from canopy.sinks.tables import default_output_root, write_partitions
+from canopy.sinks.tables import default_output_root, write_partition
 from canopy.sources.tables import BILLING, read_table, scan_ingest_day
 
 BILLING_INGEST_LOAD_SQL = """
@@ -25,7 +24,7 @@ SELECT * FROM billing_export WHERE ingest_date = (
 
 def load_ingest_day(billing: DataFrame, target: str, day: dt.date) -> DataFrame:
     """Replace partition ``day`` of the target with that day's rows; returns the partition."""
-    write_partitions(scan_ingest_day(billing, day), target, "ingest_date")
+    write_partition(scan_ingest_day(billing, day), target, "ingest_date", day)
     spark = billing.sparkSession
     return scan_ingest_day(spark.read.schema(billing.schema).parquet(target), day)
 

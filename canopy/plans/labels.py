@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from canopy.operators import labels as L
 from canopy.plans.costs import money_sql
 from canopy.plans.params import top_value
-from canopy.sinks.tables import default_output_root, new_run_id, publish_snapshot, write_new_table
+from canopy.sinks.tables import default_output_root, latest_table, new_run_id, publish_snapshot, write_new_table
+from canopy.sources.files import scan_label_sheet
 from canopy.sources.tables import BILLING, INVENTORY, LABEL_SHEET, read_table
 
 
@@ -154,18 +155,22 @@ SELECT * FROM applied
 """
 
 
-def apply_label_requests(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+def apply_label_requests(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                         sheet_file: str | None = None, continue_run: bool = False) -> DataFrame:
     """Validate the sheet, plan per target and merge into the inventory; publish the result.
 
+    The sheet is the table set's, or a CSV export ``sheet_file``. With ``continue_run`` the labels go
+    into the last published inventory instead of the table set's.
+
     Side outputs, one folder each under the run: the quality report, the quarantined lines,
     and the targets missing from the inventory. Returns the new inventory snapshot.
     """
-    sheet = _sheet(spark, tables_dir)
-    inventory = read_table(spark, tables_dir, INVENTORY)
+    sheet = scan_label_sheet(spark, sheet_file) if sheet_file else _sheet(spark, tables_dir)
+    root = out_root or default_output_root(spark)
+    inventory = latest_table(spark, f"{root}/resource_inventory", read_table(spark, tables_dir, INVENTORY), continue_run)
     checked = L.label_line_validation(sheet)
     plan = L.label_plan(sheet)
     run = new_run_id()
-    root = out_root or default_output_root(spark)
     write_new_table(L.label_quality_report(checked), f"{root}/label_quality_report/run={run}")
     write_new_table(checked.where(~F.col("valid")), f"{root}/label_quarantine/run={run}")
     write_new_table(L.unmatched_label_targets(plan, inventory), f"{root}/label_unmatched_targets/run={run}")

@@ -4,7 +4,7 @@ Adaptive execution re-plans joins from measured sizes and splits skewed partitio
 hottest project carries about a tenth of all usage lines); the UTC session time zone makes
 timestamps print as they are stored. Jobs do not depend on it: every date they derive is
 computed in UTC explicitly. Shuffle width and file split size are per-cluster choices, as is
-``canopy.broadcast.maxRows``, the row bound below which a counted join side is broadcast.
+``canopy.broadcast.maxBytes``, the size below which a measured join side is broadcast.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpoint files go as soon as nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

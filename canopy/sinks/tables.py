@@ -7,8 +7,7 @@ destroys it. Every job therefore writes a *new* location and returns a reader ov
 * ``publish_snapshot``  - write the next version of a table into a fresh snapshot folder; a
   folder becomes visible only once Spark's commit has written ``_SUCCESS``, so a job stopped
   part-way never publishes a partial table and a rerun simply writes another snapshot;
-* ``write_partitions``  - replace exactly the partitions present in the data (dynamic partition
-  overwrite), leaving other days untouched; Spark stages the files and moves them at commit;
+* ``write_partition``   - replace exactly one partition, leaving others untouched;
 * ``publish_kv_cells``  - key-value cells as a snapshot sorted and range-partitioned by row key;
 * ``append_audited``    - append rows stamped with an audit user and time.
 
@@ -96,12 +95,17 @@ def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
     return max(done) if done else None
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace, in the table at ``path``, only the partitions that ``df`` holds rows for."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
-     .parquet(path))
+def latest_table(spark: SparkSession, table_root: str, first: DataFrame, continue_run: bool) -> DataFrame:
+    """What a job that publishes snapshots under ``table_root`` starts from: the latest snapshot if
+    ``continue_run`` is set and there is one, else ``first``."""
+    path = current_snapshot(spark, table_root) if continue_run else None
+    return spark.read.parquet(path) if path else first
+
+
+def write_partition(df: DataFrame, path: str, partition_col: str, value) -> None:
+    """Replace one partition of the table at ``path`` by ``df``, also if it has no rows; others stay."""
+    (df.drop(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{path.rstrip('/')}/{partition_col}={value}"))
 
 
 def publish_kv_cells(cells: DataFrame, table_root: str) -> tuple[str, DataFrame]:

@@ -18,6 +18,7 @@ NODES = "resource_nodes"
 PROJECT_LIST = "project_list"
 RESPONSES = "ancestry_responses"
 HIERARCHY = "folder_hierarchy"
+HIERARCHY_NEXT = "folder_hierarchy_next"
 OVERRIDES = "name_overrides"
 LABEL_SHEET = "label_sheet"
 INVENTORY = "resource_inventory"

@@ -45,7 +45,8 @@ def job_location(spark: SparkSession, job: str, source: str, out_root: str | Non
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None):
     """A file stream over a table's Parquet files, optionally capped per micro-batch."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores files dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(spark, path))

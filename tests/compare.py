@@ -12,6 +12,7 @@ import duckdb
 
 TABLES = [
     "billing_export", "resource_nodes", "project_list", "ancestry_responses", "folder_hierarchy",
+    "folder_hierarchy_next",
     "name_overrides", "label_sheet", "resource_inventory", "member_scores",
 ]
 

@@ -1,19 +1,12 @@
-"""Approximate results within their stated error, the forecast against a direct fit, and the
-shape of the physical plans (no Python UDFs, no Cartesian products, pruned scans)."""
+"""Approximate results within their stated error, and the shape of the physical plans (no Python UDFs, no Cartesian products, pruned scans)."""
 
 from __future__ import annotations
 
 import contextlib
-import datetime as dt
 import io
-import math
-
-import numpy as np
 
 from canopy.operators import costs as C
-from canopy.operators import estimates as E
 from canopy.plans import costs, dimensions, documents, estimates, hierarchy, labels
-from tests.builders import billing, billing_row
 from tests.compare import duck
 
 
@@ -57,39 +50,6 @@ def test_quantile_ranks_within_one_percent(spark, sf001):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
 
 
-def _direct_forecast(days: list[tuple[dt.date, float]], last_day: dt.date, m_start: dt.date, m_end: dt.date):
-    d0 = min(d for d, _ in days)
-    n = (last_day - d0).days + 1
-    y = np.zeros(n)
-    for d, c in days:
-        y[(d - d0).days] += c
-    x = np.arange(n, dtype=float)
-    slope, intercept = np.polyfit(x, y, 1) if n > 1 else (0.0, y.mean())
-    xs = np.arange((m_start - d0).days, (m_end - d0).days + 1, dtype=float)
-    return max(float((intercept + slope * xs).sum()), 0.0)
-
-
-def test_forecast_matches_a_direct_least_squares_fit(spark):
-    start = dt.datetime(2025, 1, 1, 10, tzinfo=dt.timezone.utc)
-    rows, expected_days = [], {"a": [], "b": []}
-    for i in range(0, 59, 2):
-        t = start + dt.timedelta(days=i)
-        month = t.strftime("%Y%m")
-        rows.append(billing_row("a", "/1/", 10.0 + i, start=t, month=month))
-        expected_days["a"].append((t.date(), 10.0 + i))
-    for i in (3, 30):
-        t = start + dt.timedelta(days=i)
-        rows.append(billing_row("b", "/1/", 5.0, start=t, month=t.strftime("%Y%m")))
-        expected_days["b"].append((t.date(), 5.0))
-    got = {r["project_id"]: r for r in E.project_cost_forecast(billing(spark, rows)).collect()}
-    last_day = (start + dt.timedelta(days=58)).date()
-    m_start, m_end = dt.date(2025, 3, 1), dt.date(2025, 3, 31)
-    for p, days in expected_days.items():
-        assert got[p]["forecast_month"] == "202503"
-        assert math.isclose(got[p]["forecast_cost"], _direct_forecast(days, last_day, m_start, m_end),
-                            rel_tol=1e-9, abs_tol=1e-6)
-
-
 def test_forecast_on_the_table_set_is_one_row_per_project_and_currency(spark, sf0001):
     out = estimates.project_cost_forecast(spark, sf0001)
     assert out.count() == out.select("project_id", "currency").distinct().count() > 0

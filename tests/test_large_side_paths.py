@@ -29,9 +29,9 @@ JOBS = [
 
 @pytest.fixture
 def no_broadcast(spark):
-    saved = {k: spark.conf.get(k, None) for k in ("canopy.broadcast.maxRows", "spark.sql.autoBroadcastJoinThreshold",
+    saved = {k: spark.conf.get(k, None) for k in ("canopy.broadcast.maxBytes", "spark.sql.autoBroadcastJoinThreshold",
                                                    "spark.sql.adaptive.autoBroadcastJoinThreshold")}
-    spark.conf.set("canopy.broadcast.maxRows", "0")
+    spark.conf.set("canopy.broadcast.maxBytes", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     yield
