@@ -35,6 +35,8 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def codewords(n: int) -> np.ndarray:
     """Codewords of +1 and -1 for ``n`` languages (rows), without bits that are equal for all."""
+    if n < 2:
+        return np.zeros((n, 0))
     width = 1 << n.bit_length()
     bits = np.array([[(i & j).bit_count() & 1 for j in range(1, width)] for i in range(1, n + 1)])
     return np.where(bits[:, (bits.min(axis=0) != bits.max(axis=0))], 1.0, -1.0)
