@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,15 +107,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"label": np.full(len(used), label), "term": used, "n": counts[label][used]})
 
 
-def _telling_terms(counts: pd.DataFrame, docs: np.ndarray, n_terms: int, least_docs: int) -> np.ndarray:
-    """The terms whose share of documents differs most surely between the two labels."""
-    table = np.zeros((2, 1 << TERM_BITS))
-    table[counts["label"], counts["term"]] = counts["n"]
-    n, share = table.sum(axis=0), docs[1] / docs.sum()
-    spread = np.sqrt(np.maximum(n, 1) * share * (1 - share))
-    surplus = np.where(n >= least_docs, (table[1] - n * share) / spread, 0)
-    best = np.argsort(-surplus, kind="stable")[:n_terms]
-    return np.sort(best[surplus[best] > 4])
+def _telling_terms(counts: DataFrame, docs: np.ndarray, n_terms: int, least_docs: int) -> np.ndarray:
+    """The ``n_terms`` terms that toxic documents most surely have more often than others."""
+    share = float(docs[1] / docs.sum())
+    per_term = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("toxic"))
+    surplus = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share)))  # in standard deviations
+    best = per_term.where(F.col("n") >= least_docs).withColumn("surplus", surplus).where("surplus > 4")
+    return np.array(sorted(r["term"] for r in best.orderBy(F.desc("surplus"), "term").limit(n_terms).select("term").collect()), dtype=np.int64)
 
 
 def train_toxicity_model(labelled: DataFrame, sample_docs: int = 40_000, n_terms: int = 2048, factors: int = 4,
@@ -132,8 +129,8 @@ def train_toxicity_model(labelled: DataFrame, sample_docs: int = 40_000, n_terms
         docs[row["toxic"]] = row["count"]
     model = FactorizationMachine(np.zeros(0, np.int64), -30.0 if docs[1] == 0 else 30.0, np.zeros(0), np.zeros((0, factors)))
     if docs.all():
-        counts = rows.mapInArrow(_count_terms, "label long, term long, n long").groupBy("label", "term").agg(F.sum("n").alias("n"))
-        model.terms = _telling_terms(counts.toPandas(), docs, n_terms, least_docs=5)
+        counts = rows.mapInArrow(_count_terms, "label long, term long, n long")
+        model.terms = _telling_terms(counts, docs, n_terms, least_docs=5)
         size = len(model.terms)
         model.bias, model.weights = float(np.log(docs[1] / docs[0])), np.zeros(size)
         model.vectors = np.random.default_rng(1).normal(0, 0.01, (size, factors))
