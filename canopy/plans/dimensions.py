@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators import dimensions as D
+from canopy.operators.hierarchy import stamp_audit
 from canopy.plans.costs import SEGS_SQL, money_sql
 from canopy.plans.params import top_value
 from canopy.sinks.tables import default_output_root, new_run_id, write_new_table
@@ -302,3 +303,31 @@ def level_sparse_cost_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage lines per level with the folder name in its own level's column."""
     billing, long = _long(spark, tables_dir)
     return D.level_sparse_cost_lines(billing, long)
+
+
+PUBLISH_USER = "dimension-publish"
+
+PUBLISHED_DIMENSION_SQL = f"""
+SELECT id AS projectid, org AS organization_id, folder_level_1_id, folder_level_2_id, folder_level_3_id, folder_level_4_id,
+       org_name AS organization_name, folder_level_1_name, folder_level_2_name, folder_level_3_name, folder_level_4_name,
+       '{PUBLISH_USER}' AS create_user, (SELECT max(export_time) FROM billing_export) AS create_timestamp
+FROM ({WIDE_DIMENSION_SQL})
+"""
+
+
+def published_dimension(spark: SparkSession, tables_dir: str, user: str = PUBLISH_USER, ts=None,
+                        out_root: str | None = None) -> DataFrame:
+    """Publish the wide dimension for other teams, stamped with who published it and when.
+
+    Writes two new tables: the dimension, which is returned, and one with project ids and names only.
+    ``ts`` defaults to the latest export in billing, which keeps reruns identical.
+    """
+    billing, overrides = _inputs(spark, tables_dir)
+    ts = ts if ts is not None else billing.agg(F.max("export_time")).first()[0]
+    ids, names = [[f"folder_level_{k}_{part}" for k in range(1, D.LEVELS + 1)] for part in ("id", "name")]
+    rows = D.wide_dimension(billing, overrides).select(
+        F.col("id").alias("projectid"), F.col("org").alias("organization_id"), *ids, F.col("org_name").alias("organization_name"), *names)
+    root = f"{out_root or default_output_root(spark)}/published_dimension/run={new_run_id()}"
+    table = write_new_table(stamp_audit(rows, user, ts), f"{root}/dimension")
+    write_new_table(table.select("projectid", "organization_name", *names, "create_user", "create_timestamp"), f"{root}/names")
+    return table
