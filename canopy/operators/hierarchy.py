@@ -348,39 +348,41 @@ ANCESTRY_SCHEMA = ("struct<ancestor:array<struct<resourceId:struct<type:string,i
                    "error:struct<code:bigint,message:string,status:string>>")
 
 
-def scan_ancestry_responses(responses: DataFrame) -> DataFrame:
-    """The latest response per project, parsed: ``projectid``, ``fetched_at``, ``ancestors``
-    (array of struct<type, id>, leaf first) and ``parse_status`` (ok, error_response,
-    unparsable)."""
-    latest = (responses.groupBy("projectid")
-              .agg(F.max("fetched_at").alias("fetched_at"),
-                   F.max_by("response", "fetched_at").alias("response")))
+def parse_ancestry_responses(responses: DataFrame) -> DataFrame:
+    """Every response parsed: ``response`` becomes ``ancestors`` (array of struct<type, id>, leaf first) and
+    ``parse_status`` (ok, error_response, unparsable)."""
     # As the only element of an array, a body with text before or after the JSON does not parse.
-    parsed = latest.withColumn("_all", F.from_json(
+    parsed = responses.withColumn("_all", F.from_json(
         F.concat(F.lit("["), "response", F.lit("]")), f"array<{ANCESTRY_SCHEMA}>")).withColumn("_j", F.when(F.size("_all") == 1, F.get("_all", F.lit(0))))
     anc = F.transform(F.col("_j.ancestor"), lambda a: F.struct(a["resourceId"]["type"].alias("type"),
                                                                a["resourceId"]["id"].alias("id")))
     status = (F.when(F.col("_j.ancestor").isNotNull(), "ok")
               .when(F.col("_j.error").isNotNull(), "error_response")
               .otherwise("unparsable"))
-    return parsed.select("projectid", "fetched_at", anc.alias("ancestors"), status.alias("parse_status"))
+    return parsed.select(*[c for c in responses.columns if c != "response"], anc.alias("ancestors"), status.alias("parse_status"))
+
+
+def scan_ancestry_responses(responses: DataFrame) -> DataFrame:
+    """The latest response per project, parsed: ``projectid``, ``fetched_at``, ``ancestors``, ``parse_status``."""
+    return parse_ancestry_responses(responses.groupBy("projectid").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max_by("response", "fetched_at").alias("response")))
 
 
-def flatten_ancestors(parsed: DataFrame) -> DataFrame:
-    """One row per listed ancestor: ``projectid``, ``pos`` (0 = the project), ``type``, ``id``
+def flatten_ancestors(parsed: DataFrame, key: str = "projectid") -> DataFrame:
+    """One row per listed ancestor: the response's ``key``, ``pos`` (0 = the project), ``type``, ``id``
     and ``listed`` (the length of the project's list)."""
     return parsed.where(F.col("parse_status") == "ok").select(
-        "projectid", F.size("ancestors").alias("listed"), F.posexplode("ancestors").alias("pos", "a")).select(
-        "projectid", "pos", F.col("a.type").alias("type"), F.col("a.id").alias("id"), "listed")
+        key, F.size("ancestors").alias("listed"), F.posexplode("ancestors").alias("pos", "a")).select(
+        key, "pos", F.col("a.type").alias("type"), F.col("a.id").alias("id"), "listed")
 
 
-def resolve_from_responses(parsed: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Resolved rows and per-project failure reasons from parsed ancestry responses.
+def resolve_from_responses(parsed: DataFrame, nodes: DataFrame, key: str = "projectid") -> tuple[DataFrame, DataFrame]:
+    """Resolved rows and failure reasons from parsed ancestry responses, one response per ``key``.
 
     A response resolves when it lists the project itself first, an organization last and only
     folders between, and every listed folder and the organization is a node of the tree.
-    Returns ``(resolved, failures)``: resolved has ``projectid``, ``organization_name`` and
-    ``folder_structure``; failures has ``projectid`` and ``reason``.
+    Returns ``(resolved, failures)``: resolved has the key, ``organization_name`` and
+    ``folder_structure``; failures has the key and ``reason``.
     """
     ok = parsed.where(F.col("parse_status") == "ok")
     n = F.size("ancestors")
@@ -392,24 +394,23 @@ def resolve_from_responses(parsed: DataFrame, nodes: DataFrame) -> tuple[DataFra
                 & (last["type"] == "organization") & middle_ok)
     shaped = ok.withColumn("_shape_ok", F.coalesce(shape_ok, F.lit(False)))
 
-    listed = flatten_ancestors(shaped.where("_shape_ok")).where(F.col("pos") > 0)
+    listed = flatten_ancestors(shaped.where("_shape_ok"), key).where(F.col("pos") > 0)
     names = nodes.select(F.col("node_id").alias("_id"), F.col("display_name").alias("_name"))
     looked = listed.join(names, F.col("id") == F.col("_id"), "left")
-    per_project = looked.groupBy("projectid").agg(
+    per_project = looked.groupBy(key).agg(
         F.count_if(F.col("_id").isNull()).alias("_missing"),
         F.max(F.when(F.col("type") == "organization", F.col("_name"))).alias("organization_name"),
         F.array_sort(F.collect_list(F.when(F.col("type") == "folder", F.struct(
             (F.col("listed") - 1 - F.col("pos")).cast("bigint").alias("folder_level"),
             F.col("_name").alias("folder_name"))))).alias("_folders"))
     resolved = per_project.where(F.col("_missing") == 0).select(
-        "projectid", "organization_name",
+        key, "organization_name",
         F.transform("_folders", lambda f: F.struct(f["folder_name"].alias("folder_name"),
                                                    f["folder_level"].alias("folder_level")))
         .cast(FOLDER_STRUCTURE).alias("folder_structure"))
-    failures = (parsed.join(per_project.where(F.col("_missing") == 0).select("projectid"),
-                            "projectid", "left_anti")
-                .join(shaped.select("projectid", "_shape_ok"), "projectid", "left")
-                .select("projectid",
+    failures = (parsed.join(per_project.where(F.col("_missing") == 0).select(key), key, "left_anti")
+                .join(shaped.select(key, "_shape_ok"), key, "left")
+                .select(key,
                         F.when(F.col("parse_status") != "ok", F.col("parse_status"))
                         .when(~F.col("_shape_ok"), F.lit("invalid_chain"))
                         .otherwise(F.lit("unknown_node")).alias("reason")))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from canopy.functions.common import MONEY, credit_total, utc_date
 from canopy.sources.tables import BILLING, table_path
-from canopy.streaming.common import (job_location, latest_per_key, read_changes, read_stream,
-                                     run_to_end, write_changes)
+from canopy.streaming.common import job_location, read_changes, read_stream, run_to_end, write_changes
 
 STREAM_BILLING_INGEST_SQL = "SELECT * FROM billing_export"
 
@@ -51,33 +51,22 @@ def stream_billing_ingest(spark: SparkSession, tables_dir: str, out_root: str |
 
 
 DAILY_KEYS = ["project_id", "usage_date", "currency"]
+PARTIAL_SCHEMA = ("project_id string, usage_date date, currency string, cost decimal(38,12), credits decimal(38,12), "
+                  "rows bigint")
 
 
-def daily_cost_updates(billing_stream: DataFrame) -> DataFrame:
-    """Running totals per (project, UTC usage day, currency) as a stateful aggregation.
-
-    No watermark is set, so a row arriving weeks late still updates its day's total; the
-    state holds one entry per (project, day, currency).
-    """
-    return (billing_stream
-            .groupBy(F.col("project.id").alias("project_id"), utc_date("usage_start_time").alias("usage_date"),
-                     "currency")
-            .agg(F.sum(F.col("cost").cast(MONEY)).alias("_cost"),
-                 F.sum(credit_total("credits")).alias("_credits"),
-                 F.count(F.lit(1)).alias("rows"))
-            .select(*DAILY_KEYS, F.col("_cost").cast("double").alias("total_cost"),
-                    F.col("_credits").cast("double").alias("credits"), "rows"))
-
-
-DAILY_SCHEMA = "project_id string, usage_date date, currency string, total_cost double, credits double, rows bigint"
+def daily_cost_parts(billing: DataFrame) -> DataFrame:
+    """Exact sums per (project, UTC usage day, currency) of the given rows, to be added up later."""
+    return (billing.groupBy(F.col("project.id").alias("project_id"), utc_date("usage_start_time").alias("usage_date"), "currency")
+            .agg(F.sum(F.col("cost").cast(MONEY)).alias("cost"), F.sum(credit_total("credits")).alias("credits"),
+                 F.count(F.lit(1)).alias("rows")))
 
 
 def current_daily_cost(spark: SparkSession, changelog: str) -> DataFrame:
-    """The current daily totals: the latest change per (project, day, currency)."""
-    from pyspark.sql.types import StructType
-
-    schema = StructType.fromDDL(DAILY_SCHEMA)
-    return latest_per_key(read_changes(spark, changelog, schema), DAILY_KEYS).select(*schema.fieldNames())
+    """The current daily totals: the sums of all stored parts."""
+    parts = read_changes(spark, changelog, StructType.fromDDL(PARTIAL_SCHEMA))
+    return parts.groupBy(*DAILY_KEYS).agg(F.sum("cost").cast("double").alias("total_cost"),
+                                          F.sum("credits").cast("double").alias("credits"), F.sum("rows").alias("rows"))
 
 
 def stream_daily_cost_by_project(spark: SparkSession, tables_dir: str, out_root: str | None = None,
@@ -85,17 +74,16 @@ def stream_daily_cost_by_project(spark: SparkSession, tables_dir: str, out_root:
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-project daily cost current as billing rows stream in; returns the current table.
 
-    Each micro-batch writes the totals it changed (update mode) to a changelog; the current
-    table is the latest total per key.
+    Each micro-batch writes the sums of its own rows to a changelog, and the current table adds them
+    up. The stream itself keeps no state, so a row may arrive at any time after its day.
     """
     source = table_path(tables_dir, BILLING)
     out, ck = job_location(spark, "stream_daily_cost_by_project", source, out_root, checkpoint)
-    changelog = f"{out}/changes"
+    changelog = f"{out}/parts"
     schema = spark.read.parquet(source).schema
-    updates = daily_cost_updates(read_stream(spark, source, schema, max_files_per_trigger))
-    query = (updates.writeStream.outputMode("update")
+    query = (read_stream(spark, source, schema, max_files_per_trigger).writeStream
              .option("checkpointLocation", ck)
-             .foreachBatch(lambda df, batch_id: write_changes(df, batch_id, changelog))
+             .foreachBatch(lambda df, batch_id: write_changes(daily_cost_parts(df), batch_id, changelog))
              .trigger(availableNow=True).start())
     run_to_end(query)
     return current_daily_cost(spark, changelog)

@@ -4,8 +4,8 @@
   the order files land, and the offsets live in the query's checkpoint.
 * Keyed results are kept as a *changelog*: every micro-batch writes the rows it changed into
   its own ``batch=<id>`` folder, replacing that folder if the batch is replayed after a
-  failure, so a restart never duplicates a batch. The current table is the latest change per
-  key, computed when it is read.
+  failure, so a restart never duplicates a batch. The current table is combined from all
+  changes when it is read.
 * Each job keeps its output and its checkpoint in a folder named after the job and its
   source (under ``spark.sql.streaming.checkpointLocation`` for the checkpoint when the session
   sets it), so rerunning a job resumes it and a different source never shares its progress.
@@ -68,14 +68,6 @@ def read_changes(spark: SparkSession, changelog: str, schema: StructType) -> Dat
     return spark.read.schema(full).parquet(changelog)
 
 
-def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest batch for every key (keys compared with NULLs equal)."""
-    values = [c for c in changes.columns if c not in keys and c != "batch"]
-    return (changes.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), "batch").alias("_v"))
-            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
-
-
 def run_to_end(query) -> None:
     """Wait for an available-now query to consume everything, re-raising its failure."""
     query.awaitTermination()

@@ -8,6 +8,7 @@ result with the batch job over all rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import Counter
 
@@ -15,8 +16,9 @@ from canopy.operators import documents as Doc
 from canopy.operators import labels as L
 from canopy.streaming.billing import stream_billing_ingest, stream_daily_cost_by_project
 from canopy.streaming.documents import stream_member_documents
+from canopy.streaming.hierarchy import failed_responses, stream_hierarchy_refresh
 from canopy.streaming.labels import quarantined_lines, stream_label_requests
-from tests.builders import SCORES_DDL, T0, billing, billing_row, inventory, sheet
+from tests.builders import HIERARCHY_DDL, SCORES_DDL, T0, billing, billing_row, inventory, node, nodes, sheet
 from tests.compare import norm
 
 
@@ -118,7 +120,7 @@ def test_member_documents_stream_is_order_independent(spark, scratch):
 def test_a_replayed_batch_replaces_its_changes(spark, scratch):
     from pyspark.sql.types import StructType
 
-    from canopy.streaming.common import latest_per_key, read_changes, write_changes
+    from canopy.streaming.common import read_changes, write_changes
 
     log = f"{scratch}/changelog_replay"
     schema = StructType.fromDDL("k string, v bigint")
@@ -127,5 +129,30 @@ def test_a_replayed_batch_replaces_its_changes(spark, scratch):
     write_changes(spark.createDataFrame([("a", 2)], schema), 1, log)
     write_changes(spark.createDataFrame([("a", 2)], schema), 1, log)
     changes = read_changes(spark, log, schema)
-    assert changes.count() == 3
-    assert dict(latest_per_key(changes, ["k"]).collect()) == {"a": 2, "b": 1}
+    assert sorted((r.k, r.v, r.batch) for r in changes.collect()) == [("a", 1, 0), ("a", 2, 1), ("b", 1, 0)]
+
+
+def test_hierarchy_stream_takes_the_latest_response_that_resolves(spark, scratch):
+    def chain(project, *above):
+        ids = [("project", project), *(("folder", f) for f in above[:-1]), ("organization", above[-1])]
+        return json.dumps({"ancestor": [{"resourceId": {"type": t, "id": i}} for t, i in ids]})
+
+    def at(hour):
+        return T0 + dt.timedelta(hours=hour)
+
+    # Made-up lookup responses: moved projects, a broken body, an unknown folder.
+    rows = [("p", at(5), chain("p", "3", "2", "1")), ("p", at(9), '{"ancestor": ['), ("q", at(2), chain("q", "99", "1")),
+            ("p", at(1), chain("p", "1")), ("new", at(3), chain("new", "1"))]
+    for name, order in (("forth", rows), ("back", rows[::-1])):
+        folder, out = f"{scratch}/stream_hierarchy/{name}", f"{scratch}/stream_hierarchy/{name}/out"
+        nodes(spark, [node("1", "organization"), node("2", "folder", "1"), node("3", "folder", "2")]).write.parquet(f"{folder}/resource_nodes.parquet")
+        spark.createDataFrame([("p", "old", [], "u", at(100)), ("p", "older", [], "u", T0), ("q", "kept", [], "u", T0)],
+                              HIERARCHY_DDL).write.parquet(f"{folder}/folder_hierarchy.parquet")
+        for i, part in enumerate([order[:2], order[2:3], order[3:]]):
+            land_file(spark.createDataFrame(part, "projectid string, fetched_at timestamp, response string"),
+                      f"{folder}/ancestry_responses.parquet", i)
+            table = stream_hierarchy_refresh(spark, folder, user="me", out_root=out)
+        got = sorted((r.projectid, r.organization_name, [tuple(f) for f in r.folder_structure], r.create_user) for r in table.collect())
+        assert got == [("new", "N1", [], "me"), ("p", "N1", [("N2", 1), ("N3", 2)], "me"), ("q", "kept", [], "u")]
+        assert sorted((r.projectid, r.reason) for r in failed_responses(spark, folder, out).collect()) == [
+            ("p", "unparsable"), ("q", "unknown_node")]
