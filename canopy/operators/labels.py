@@ -29,11 +29,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.functions.common import blank_to_null, last_value_per_key, sorted_kv
+from canopy.functions.common import blank_to_null, last_value_per_key, sorted_kv, strip_ws
 from canopy.operators.joins import sized_side
 
 CELLS = ["projectid", "resource", "resourceid", "sub_resource", "sub_resource_id", "zone", "label"]
-SHIPPED_CELLS = ["projectid", "resource", "resourceid", "label", "zone"]
 KEY = ["target_kind", "projectid", "resourceid", "sub_resource_id", "zone"]
 TYPES = ["project", "compute engine", "storage", "bigtable", "bigquery"]
 SUB_TYPES = ["table", "view"]
@@ -72,16 +71,11 @@ def validate_label_rows(cells: DataFrame) -> DataFrame:
     valid = F.col("reject_reason").isNull()
     return out.withColumns({
         "valid": valid,
-        "label_key": F.when(valid, trim_part(F.get(parts, 0))),
-        "label_value": F.when(valid, trim_part(F.get(parts, 1))),
+        "label_key": F.when(valid, strip_ws(F.get(parts, 0))),
+        "label_value": F.when(valid, strip_ws(F.get(parts, 1))),
     })
 
 
-def trim_part(c: F.Column) -> F.Column:
-    """Trim a label part; an empty part stays an empty string (empty keys and values are kept)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def label_line_validation(cells: DataFrame) -> DataFrame:
     """Per sheet line: type, validity, reason for rejection and the parsed label."""
     return validate_label_rows(cells).select("line_no", "resource_type", "valid", "reject_reason",
@@ -172,17 +166,28 @@ def merge_labels(old: F.Column, new: F.Column) -> F.Column:
     return sorted_kv(F.map_entries(merged)).cast(LABELS)
 
 
-def apply_label_plan(inventory: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every inventory row, with labels merged for rows a plan target matches."""
+def _with_plan(inventory: DataFrame, plan: DataFrame, how: str) -> DataFrame:
     inv = inventory_keys(inventory)
     p = sized_side(_plan_side(plan))
-    j = inv.join(p, _key_match(inv, p), "left")
+    return inv.join(p, _key_match(inv, p), how)
+
+
+def apply_label_plan(inventory: DataFrame, plan: DataFrame) -> DataFrame:
+    """Every inventory row, with labels merged for rows a plan target matches."""
+    j = _with_plan(inventory, plan, "left")
     labels = F.when(F.col("_p_kind").isNotNull(), merge_labels(F.col("labels"), F.col("_p_labels"))) \
         .otherwise(F.col("labels"))
     return j.select("target_kind", "projectid", "resourceid", "sub_resource_id", "zone",
                     labels.alias("labels"), "update_time")
 
 
+def changed_resources(inventory: DataFrame, plan: DataFrame) -> DataFrame:
+    """Inventory rows whose labels, as a mapping from key to value, a plan changes."""
+    before = merge_labels(F.col("labels"), F.array().cast(LABELS))
+    changed = ~before.eqNullSafe(merge_labels(F.col("labels"), F.col("_p_labels")))
+    return _with_plan(inventory, plan, "inner").where(changed).select(*inventory.columns)
+
+
 def unmatched_label_targets(plan: DataFrame, inventory: DataFrame) -> DataFrame:
     """Plan targets with no inventory resource of the same kind and key."""
     keyed = inventory_keys(inventory)
@@ -214,9 +219,7 @@ def error_key(*cols) -> F.Column:
 def label_changes(inventory: DataFrame, plan: DataFrame) -> DataFrame:
     """Per matched resource and planned key: the old value, the new value and the change
     (``added``, ``changed`` or ``unchanged``); an audit of what a label run does."""
-    inv = inventory_keys(inventory)
-    p = sized_side(_plan_side(plan))
-    j = inv.join(p, _key_match(inv, p))
+    j = _with_plan(inventory, plan, "inner")
     old_map = last_value_per_key(F.filter(F.coalesce(F.col("labels"), F.array().cast(LABELS)),
                                           lambda e: e["key"].isNotNull()))
     per_key = j.select("target_kind", "projectid", "resourceid", "sub_resource_id", "zone",

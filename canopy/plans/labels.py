@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from canopy.operators import labels as L
 from canopy.plans.costs import money_sql
 from canopy.plans.params import top_value
-from canopy.sinks.tables import default_output_root, latest_table, new_run_id, publish_snapshot, write_new_table
+from canopy.sinks.tables import cut_lineage, default_output_root, latest_table, new_run_id, publish_snapshot, write_new_table
 from canopy.sources.files import scan_label_sheet
 from canopy.sources.tables import BILLING, INVENTORY, LABEL_SHEET, read_table
 
@@ -168,9 +168,12 @@ def apply_label_requests(spark: SparkSession, tables_dir: str, out_root: str | N
     sheet = scan_label_sheet(spark, sheet_file) if sheet_file else _sheet(spark, tables_dir)
     root = out_root or default_output_root(spark)
     inventory = latest_table(spark, f"{root}/resource_inventory", read_table(spark, tables_dir, INVENTORY), continue_run)
+    return _run_sheet(sheet, inventory, root, new_run_id())
+
+
+def _run_sheet(sheet: DataFrame, inventory: DataFrame, root: str, run: str) -> DataFrame:
     checked = L.label_line_validation(sheet)
     plan = L.label_plan(sheet)
-    run = new_run_id()
     write_new_table(L.label_quality_report(checked), f"{root}/label_quality_report/run={run}")
     write_new_table(checked.where(~F.col("valid")), f"{root}/label_quarantine/run={run}")
     write_new_table(L.unmatched_label_targets(plan, inventory), f"{root}/label_unmatched_targets/run={run}")
@@ -178,6 +181,28 @@ def apply_label_requests(spark: SparkSession, tables_dir: str, out_root: str | N
     return table
 
 
+def run_label_files(inventory: DataFrame, sheet_files: list[str], header=None, out_root: str | None = None) -> DataFrame:
+    """Apply CSV label sheets one after another, each to the inventory that the one before published.
+
+    Every run writes the side outputs of ``apply_label_requests`` and a new inventory snapshot, all below a
+    folder of this call. Returns one row per file: ``run`` (from 0), its lines in all, rejected and in
+    percent, its targets, those missing from the inventory, and the resources whose labels changed.
+    """
+    spark = inventory.sparkSession
+    root = f"{out_root or default_output_root(spark)}/label_file_runs/{new_run_id()}"
+    report = []
+    for number, path in enumerate(sheet_files):
+        before = latest_table(spark, f"{root}/resource_inventory", inventory, continue_run=True)
+        sheet, run = cut_lineage(scan_label_sheet(spark, path, header)), new_run_id()
+        _run_sheet(sheet, before, root, run)
+        plan = L.label_plan(sheet)
+        quality = spark.read.parquet(f"{root}/label_quality_report/run={run}").first()
+        report.append((number, *quality, plan.count(), spark.read.parquet(f"{root}/label_unmatched_targets/run={run}").count(),
+                       L.changed_resources(before, plan).count()))
+    return spark.createDataFrame(report, "run int, total bigint, invalid bigint, pct_invalid double, targets bigint, "
+                                         "unmatched bigint, changed bigint")
+
+
 TOP_PLANNED_KEY_SQL = f"""(WITH {VALIDATION_CTES} SELECT label_key FROM checked WHERE valid
   GROUP BY label_key ORDER BY count(*) DESC, label_key LIMIT 1)"""
 

@@ -120,3 +120,15 @@ def test_credit_share_is_null_without_cost_and_adds_every_credit(spark):
     rows = billing(spark, [billing_row("p", "/1/7/", 8.0, credit), billing_row("p", "/1/7/", 2.0), billing_row(None, None, 0.0)])
     got = {(r["org_id"], r["folder_id"], r["gross"], r["credits"], r["credit_share"]) for r in C.credit_share_by_folder(rows).collect()}
     assert got == {("1", "7", 10.0, -2.0, 0.2), (None, None, 0.0, 0.0, None)}
+
+
+def test_a_label_sheet_applied_twice_changes_nothing_the_second_time(spark, scratch):
+    # Made-up sheet: two good lines for one project, a missing bucket, an unknown type, an empty row.
+    sheet = Path(scratch, "twice.csv")
+    sheet.write_text("projectid,resource,resourceid,sub_resource,sub_resource_id,zone,label\n"
+                     "p,project,,,,,env:dev\np,project,,,,,env:prod\np,storage,nowhere,,,,a:b\np,queue,x,,,,a:b\n,,,,,,\n")
+    empty = Path(scratch, "empty.csv")
+    empty.write_text("projectid,resource,resourceid,sub_resource,sub_resource_id,zone,label\n")
+    inventory = spark.createDataFrame([("project", "p", "p", None, None, None, T0)], INVENTORY_DDL)
+    runs = labels.run_label_files(inventory, [str(sheet), str(sheet), str(empty)], header="yes", out_root=f"{scratch}/twice")
+    assert sorted(tuple(r) for r in runs.collect()) == [(0, 4, 1, 25.0, 2, 1, 1), (1, 4, 1, 25.0, 2, 1, 0), (2, 0, 0, None, 0, 0, 0)]
