@@ -22,7 +22,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Lines looked at to find those that fill a task's share.
 SAMPLE_LINES = 200_000
 _KEY = ["key_a", "key_b"]
-_DOC = ["doc_key", "text_mark"]
+_DOC = ["_doc_key", "_text_mark"]
 
 
 def lower_az(text: Column) -> Column:
@@ -34,8 +34,8 @@ def lower_az(text: Column) -> Column:
 def _with_doc_keys(docs: DataFrame) -> DataFrame:
     """Identify a row by its id (a null id comes before all others) and its text."""
     return docs.withColumns({
-        "doc_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))),
-        "text_mark": F.xxhash64("text")})
+        "_doc_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))),
+        "_text_mark": F.xxhash64("text")})
 
 
 def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -46,7 +46,7 @@ def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """Keep bitmaps of the documents that lose lines: ``doc_key, text_mark, keep_words``.
+    """Keep bitmaps of the documents that lose lines: ``_doc_key, _text_mark, _keep_words``.
 
     A line's key is the line without outer ASCII white space and with A-Z lower-cased. Lines whose
     key has at least ``min_chars`` characters and occurs in at least ``min_docs`` documents stay
@@ -58,18 +58,18 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     lines = cut_lineage(_line_hashes(docs, min_chars))
     total, tasks = lines.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
     every = max(1, total // SAMPLE_LINES)
-    frequent = (lines.where(F.pmod(F.xxhash64("doc_key", "pos"), F.lit(every)) == 0).groupBy(*_KEY).count()
+    frequent = (lines.where(F.pmod(F.xxhash64("_doc_key", "pos"), F.lit(every)) == 0).groupBy(*_KEY).count()
                 .where(F.col("count") * every * 4 * tasks > total).where("count > 2").select(*_KEY))
     frequent = F.broadcast(cut_lineage(frequent))
     holders = (lines.join(frequent, _KEY).groupBy(*_KEY)
-               .agg(F.count_distinct("doc_key").alias("holders"), F.max("doc_key").alias("last_doc")))
+               .agg(F.count_distinct("_doc_key").alias("holders"), F.max("_doc_key").alias("last_doc")))
     removed_frequent = (lines.join(F.broadcast(holders), _KEY)
-                        .where((F.col("holders") >= min_docs) & (F.col("doc_key") < F.col("last_doc"))))
+                        .where((F.col("holders") >= min_docs) & (F.col("_doc_key") < F.col("last_doc"))))
 
     by_key = Window.partitionBy(*_KEY)
     sorted_lines = (lines.join(frequent, _KEY, "left_anti").repartitionByRange(*_KEY)
-                    .sortWithinPartitions(*_KEY, F.desc("doc_key"), "pos"))
-    removed_rest = (sorted_lines.withColumn("turn", F.dense_rank().over(by_key.orderBy(F.desc("doc_key"))))
+                    .sortWithinPartitions(*_KEY, F.desc("_doc_key"), "pos"))
+    removed_rest = (sorted_lines.withColumn("turn", F.dense_rank().over(by_key.orderBy(F.desc("_doc_key"))))
                     .withColumn("holders", F.max("turn").over(by_key))
                     .where((F.col("holders") >= min_docs) & (F.col("turn") > 1)))
 
@@ -79,7 +79,7 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     found = words.groupBy(*_DOC).agg(F.sort_array(F.collect_list(F.struct("word", "gone"))).alias("found"))
     keep_words = F.expr("""flatten(transform(found, (x, i) -> concat(
         array_repeat(-1L, x.word - if(i = 0, 0, found[i - 1].word + 1)), array(~x.gone))))""")
-    return found.select(*_DOC, keep_words.alias("keep_words"))
+    return found.select(*_DOC, keep_words.alias("_keep_words"))
 
 
 def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -89,12 +89,12 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """
     keyed = _with_doc_keys(docs).join(bitmaps.hint("shuffle_hash"), _DOC, "left").drop(*_DOC)
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    kept = F.filter("lines", lambda _, i: F.coalesce(
-        F.getbit(F.get("keep_words", F.floor(i / 64).cast("int")), i % 64), F.lit(1)) == 1)
-    return (keyed.withColumn("lines", lines).withColumn("kept_lines", F.when(F.col("keep_words").isNull(), F.col("lines")).otherwise(kept))
-            .withColumns({"text": F.array_join("kept_lines", "\n"), "n_lines": F.size("lines").cast("long"),
-                          "n_dropped": (F.size("lines") - F.size("kept_lines")).cast("long")})
-            .drop("lines", "kept_lines", "keep_words"))
+    kept = F.filter("_lines", lambda _, i: F.coalesce(
+        F.getbit(F.get("_keep_words", F.floor(i / 64).cast("int")), i % 64), F.lit(1)) == 1)
+    return (keyed.withColumn("_lines", lines).withColumn("_kept_lines", F.when(F.col("_keep_words").isNull(), F.col("_lines")).otherwise(kept))
+            .withColumns({"text": F.array_join("_kept_lines", "\n"), "n_lines": F.size("_lines").cast("long"),
+                          "n_dropped": (F.size("_lines") - F.size("_kept_lines")).cast("long")})
+            .drop("_lines", "_kept_lines", "_keep_words"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:

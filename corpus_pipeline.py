@@ -8,6 +8,8 @@ stopped run costs one step at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,16 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(sized_side(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _apply(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], adds: list[str]) -> DataFrame:
+    """``operator``'s result, with columns of ``docs`` that are named like those it ``adds`` safe under ``_own_``."""
+    return operator(docs.withColumnsRenamed({c: f"_own_{c}" for c in adds}))
+
+
+def _columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from what ``_apply`` returned."""
+    return result.select(*[F.col(f"_own_{c}").alias(c) if f"_own_{c}" in result.columns else F.col(c) for c in docs.columns])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents without letters and those torn between languages.
 
@@ -35,16 +47,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     model = train_language_model(docs)
     if not model.languages:
         return docs
-    judged = predict_languages(docs, model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select(*docs.columns)
+    judged = _apply(docs, lambda rows: predict_languages(rows, model), ["lang_pred", "score", "ambiguous"])
+    return _columns_of(docs, judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that repeat across documents; ``n_chars`` follows the text."""
-    kept = drop_repeated_lines(docs)
+    kept = _apply(docs, drop_repeated_lines, ["n_lines", "n_dropped"])
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return _columns_of(docs, kept)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
