@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from canopy.llm.url_filter import url_host
 from canopy.operators.joins import sized_side
 
-#: Elements that hold no text to read.
-SILENT_TAGS = frozenset("script style template noscript head title svg math canvas iframe object textarea select option button".split())
-#: Elements without an end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold no text to read; those whose content is not markup; and of these, the ones that run to the page's end if left open.
+SILENT_TAGS = frozenset("script style template noscript title svg math canvas iframe object textarea select datalist option button".split())
+RAW_TAGS = frozenset("script style title iframe textarea".split())
+CODE_TAGS = frozenset("script style".split())
+#: Elements without an end tag, and the head, whose end tag may be left out and whose text is all in silent elements.
+VOID_TAGS = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements that run on within a block of text.
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rt rp s samp "
                         "small span strike strong sub sup time tt u var br img wbr".split())
@@ -45,6 +47,8 @@ KEEP_FROM = 0.4
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
+#: A slash at the end of a start tag that is not part of an unquoted value.
+_CLOSED = re.compile(r"""(?:^|["'\s]|\s[^\s"'=]+)/\s*\Z""")
 
 
 def _node(tag: str, attributes: str) -> tuple[str, float | None]:
@@ -55,17 +59,31 @@ def _node(tag: str, attributes: str) -> tuple[str, float | None]:
     return ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names})]), given
 
 
-def page_blocks(source: str) -> Iterator[tuple[str, float, str, int]]:
+def _raw_end(source: str, tag: str, at: int, closed: bool) -> int:
+    """Where an element without markup inside ends whose start tag ends at ``at``: there, if it has no end tag.
+
+    After a start tag ``closed`` by a slash, an end tag still counts if it is the next tag of that name.
+    """
+    either = closed or tag not in CODE_TAGS
+    end = re.compile(rf"<{'(/?)' if either else '(/)'}{tag}(?=[\s/>])[^>]*>", re.I).search(source, at)
+    if end:
+        return end.end() if end[1] else at
+    return at if either else len(source)
+
+
+def page_blocks(source: str) -> list[tuple[str, float, str, int]]:
     """Blocks of text in page order: style path, inherited presentation importance, text, characters in links."""
     stack: list[tuple[str, str, float]] = [("", "", NEUTRAL)]
+    blocks: list[tuple[str, float, str, int]] = []
+    silent: list[tuple[str, int, list]] = []  # open silent elements, with the blocks and the stack before them
     parts: list[str] = []
     linked = in_link = at = 0
 
-    def block() -> Iterator[tuple[str, float, str, int]]:
+    def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield "/".join(s[1] for s in stack[1:]), stack[-1][2], text, linked
+            blocks.append(("/".join(s[1] for s in stack[1:]), stack[-1][2], text, linked))
         parts.clear()
         linked = 0
 
@@ -84,15 +102,25 @@ def page_blocks(source: str) -> Iterator[tuple[str, float, str, int]]:
             if tag == "br":
                 parts.append(" ")
             continue
-        yield from block()
+        end_block()
         in_link = 0
-        if found[1]:
+        if tag in SILENT_TAGS:
+            closed = _CLOSED.search(found[3]) is not None
+            if found[1]:
+                places = [i for i, s in enumerate(silent) if s[0] == tag]
+                if places:  # only now is it sure that the text since the start tag is inside
+                    _, n, stack = silent[places[-1]]
+                    del blocks[n:], silent[places[-1]:]
+            elif tag in RAW_TAGS:
+                at = _raw_end(source, tag, at, closed)
+            elif not closed:
+                silent.append((tag, len(blocks), stack[:]))
+        elif found[1]:
             places = [i for i, s in enumerate(stack) if s[0] == tag]
             if places:
                 del stack[places[-1]:]
-        elif tag in SILENT_TAGS:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
-            at = end.end() if end else len(source)
+                while silent and len(silent[-1][2]) > len(stack):
+                    silent.pop()
         elif tag not in VOID_TAGS:
             if stack[-1][0] == "p" or stack[-1][0] in SELF_CLOSING_TAGS.get(tag, ()):
                 stack.pop()
@@ -101,7 +129,8 @@ def page_blocks(source: str) -> Iterator[tuple[str, float, str, int]]:
             if tag == "header" and inherited == CONTENT:  # an article's own heading
                 given = None
             stack.append((tag, name, inherited if given is None or inherited == NOISE else given))
-    yield from block()
+    end_block()
+    return blocks
 
 
 def _block_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -193,6 +193,15 @@ def test_page_text_leaves_out_everything_around_the_article(spark):
         {30: "stray text", 31: "", 32: ""}
 
 
+@pytest.mark.parametrize("source, texts", [
+    ("<head><title>t</title><meta name=x><body><p>one<p>two", ["one", "two"]),
+    ("<p>one<script src='x'/><p>two<script>code</script><svg w='1' />three<iframe/>four<iframe>no</iframe>", ["one", "two", "three", "four"]),
+    ("<script src=x/>code</script>one<select><option>no<option>no</select>two<svg>no<svg/>no</svg>", ["one", "two"]),
+    ("<div><noscript><p>one</div>two<noscript>no</noscript><script>code", ["one", "two"])])
+def test_silent_elements_without_an_end_tag_hide_no_text(source, texts):
+    assert [text for _, _, text, _ in page_text.page_blocks(source)] == texts
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow"), ("a.com", "/e", "block")],
                                   "host string, path string, verdict string")
