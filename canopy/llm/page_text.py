@@ -7,7 +7,8 @@ that is link text. Menus and legal lines repeat from page to page, articles do n
 low importance are removed from every page.
 
 The tree is built from counts per node and text, so a host with most of the pages is as many rows
-to combine as it has different texts, spread over all tasks.
+to combine as it has different texts, spread over all tasks. Pages of a host with the same blocks count
+once, or articles that were copied would look like menus.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -135,16 +137,20 @@ def page_blocks(source: str) -> list[tuple[str, float, str, int]]:
 
 def _block_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(host, path, given, text, len(text), links) for host, source in zip(batch["host"], batch["html"])
-                for path, given, text, links in page_blocks(source)]
-        yield pd.DataFrame(rows, columns=["host", "path", "given", "text", "chars", "linked"])
+        rows = []
+        for host, source in zip(batch["host"], batch["html"]):
+            blocks = page_blocks(source)
+            page = int.from_bytes(blake2b(repr([(path, text) for path, _, text, _ in blocks]).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+            rows += [(host, page, i, path, given, text, len(text), links) for i, (path, given, text, links) in enumerate(blocks)]
+        yield pd.DataFrame(rows, columns=["host", "page", "place", "path", "given", "text", "chars", "linked"])
 
 
 def unimportant_styles(pages: DataFrame) -> DataFrame:
     """(host, styles): the style paths of each host whose importance is below ``KEEP_FROM``."""
     blocks = pages.select(url_host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")).mapInPandas(
-        _block_rows, "host string, path string, given double, text string, chars long, linked long")
-    texts = (blocks.groupBy("host", "path", F.xxhash64("text").alias("text"))
+        _block_rows, "host string, page long, place int, path string, given double, text string, chars long, linked long")
+    once = blocks.withColumn("text", F.xxhash64("text")).distinct()
+    texts = (once.groupBy("host", "path", "text")
              .agg(F.count("*").alias("n"), F.min("given").alias("given"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")))
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total

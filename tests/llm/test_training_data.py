@@ -202,6 +202,13 @@ def test_silent_elements_without_an_end_tag_hide_no_text(source, texts):
     assert [text for _, _, text, _ in page_text.page_blocks(source)] == texts
 
 
+def test_copies_of_a_page_are_no_menu(spark):
+    story = "".join(f"<p>Part {i} of the story" for i in range(10))
+    pages = [f"<div class=top>Site of the year</div><div class=text>{x}</div>" for x in [story] * 40 + ["<p>Second", "<p>Third"]]
+    got = page_text.extract_main_text(spark.createDataFrame([("http://a.org/", x) for x in pages], "url string, html string")).collect()
+    assert sorted(r["text"] for r in got) == sorted(["\n\n".join(f"Part {i} of the story" for i in range(10))] * 40 + ["Second", "Third"])
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow"), ("a.com", "/e", "block")],
                                   "host string, path string, verdict string")
