@@ -1,10 +1,11 @@
 """Main text of web pages, by a style tree per site.
 
 The pages of a host are merged into one tree of styles: a node is a path of tags with their class,
-id and role names. A node matters by its presentation (names such as ``article`` or ``nav``, inherited by
-what is inside) and by its content: the entropy of its texts over the host's pages, less the share
-that is link text. Menus and legal lines repeat from page to page, articles do not. Blocks whose node has
-low importance are removed from every page.
+id and role names. A node's content matters by the entropy of its texts over the host's pages, less the
+share that is link text: menus and legal lines repeat from page to page, articles do not. Names tell the
+rest: blocks inside an ``article`` are kept, those inside a ``nav`` or an ``ad`` are not, even if their texts
+vary. Such a name says nothing where the element holds most of the page's main text, as in
+``<body class="has-sidebar">`` or a form around the whole page.
 
 The tree is built from counts per node and text, so a host with most of the pages is as many rows
 to combine as it has different texts, spread over all tasks. Pages of a host with the same blocks count
@@ -15,8 +16,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,9 +45,10 @@ NOISE_NAMES = frozenset("nav menu menubar navigation navbar breadcrumb breadcrum
                         "form search ad ads advert advertisement advertising sponsor sponsored promo promotion notice cookie cookies consent "
                         "popup modal dialog newsletter subscribe share sharing social related recommended comment comments "
                         "reply replies respond disqus widget pagination pager toolbar login signup alert".split())
-CONTENT, NEUTRAL, NOISE = 1.0, 0.5, -0.5
-#: Blocks are kept from this mean of presentation and content importance on.
-KEEP_FROM = 0.4
+#: Elements that mark a page's main text.
+MAIN_TAGS = frozenset("article main".split())
+#: Blocks inside no telling name are kept from this content importance on.
+KEEP_FROM = 0.3
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -53,12 +57,22 @@ _WORDS = re.compile(r"[a-z]+")
 _CLOSED = re.compile(r"""(?:^|["'\s]|\s[^\s"'=]+)/\s*\Z""")
 
 
-def _node(tag: str, attributes: str) -> tuple[str, float | None]:
-    """A style name for an element, and the presentation importance its names give, if any."""
+class Named(NamedTuple):
+    """An element with telling names; ``place`` tells those of a page apart."""
+
+    place: int
+    noise: bool
+    content: bool
+    main: bool
+
+
+def _node(tag: str, attributes: str, place: int) -> tuple[str, tuple[Named, ...]]:
+    """A style name for an element, and what its names tell, if anything."""
     names = [n.lower() for m in _NAMES.findall(attributes) for n in "".join(m).split()]
     words = {w for n in [tag, *names] for w in _WORDS.findall(n)}
-    given = NOISE if words & NOISE_NAMES else CONTENT if words & CONTENT_NAMES else None
-    return ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names})]), given
+    noise, content = bool(words & NOISE_NAMES), bool(words & CONTENT_NAMES)
+    told = (Named(place, noise, content, tag in MAIN_TAGS and not noise),) if noise or content else ()
+    return ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names})]), told
 
 
 def _raw_end(source: str, tag: str, at: int, closed: bool) -> int:
@@ -73,10 +87,10 @@ def _raw_end(source: str, tag: str, at: int, closed: bool) -> int:
     return at if either else len(source)
 
 
-def page_blocks(source: str) -> list[tuple[str, float, str, int]]:
-    """Blocks of text in page order: style path, inherited presentation importance, text, characters in links."""
-    stack: list[tuple[str, str, float]] = [("", "", NEUTRAL)]
-    blocks: list[tuple[str, float, str, int]] = []
+def page_blocks(source: str) -> list[tuple[str, tuple[Named, ...], str, int]]:
+    """Blocks of text in page order: style path, elements with telling names around it, text, characters in links."""
+    stack: list[tuple[str, str, tuple[Named, ...]]] = [("", "", ())]
+    blocks: list[tuple[str, tuple[Named, ...], str, int]] = []
     silent: list[tuple[str, int, list]] = []  # open silent elements, with the blocks and the stack before them
     parts: list[str] = []
     linked = in_link = at = 0
@@ -126,38 +140,60 @@ def page_blocks(source: str) -> list[tuple[str, float, str, int]]:
         elif tag not in VOID_TAGS:
             if stack[-1][0] == "p" or stack[-1][0] in SELF_CLOSING_TAGS.get(tag, ()):
                 stack.pop()
-            name, given = _node(tag, found[3])
-            inherited = stack[-1][2]
-            if tag == "header" and inherited == CONTENT:  # an article's own heading
-                given = None
-            stack.append((tag, name, inherited if given is None or inherited == NOISE else given))
+            name, told = _node(tag, found[3], at)
+            around = stack[-1][2]
+            if tag == "header" and around and around[-1].content:  # an article's own heading
+                told = ()
+            stack.append((tag, name, around + told))
     end_block()
     return blocks
 
 
+def main_blocks(source: str, repeated: Collection[str]) -> list[str]:
+    """The page's blocks of main text, given the style paths whose texts repeat on the site.
+
+    The main text that decides which names to ignore is what ``MAIN_TAGS`` hold; without any, what is inside
+    content names; without those, all text that varies.
+    """
+    blocks = page_blocks(source)
+    sizes: list[int] = []
+    for counts in (lambda path, around: any(x.main for x in around), lambda path, around: any(x.content and not x.noise for x in around),
+                   lambda path, around: path not in repeated):
+        sizes = [len(text) - linked if counts(path, around) else 0 for path, around, text, linked in blocks]
+        if any(sizes):
+            break
+    held: Counter[Named] = Counter()
+    for (_, around, _, _), size in zip(blocks, sizes):
+        for x in around:
+            held[x] += size
+    noise = {x for x, size in held.items() if x.noise and 2 * size <= sum(sizes)}
+    return [text for path, around, text, _ in blocks
+            if noise.isdisjoint(around) and (path not in repeated or any(x.content for x in around))]
+
+
 def _block_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for host, source in zip(batch["host"], batch["html"]):
             blocks = page_blocks(source)
             page = int.from_bytes(blake2b(repr([(path, text) for path, _, text, _ in blocks]).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
-            rows += [(host, page, i, path, given, text, len(text), links) for i, (path, given, text, links) in enumerate(blocks)]
-        yield pd.DataFrame(rows, columns=["host", "page", "place", "path", "given", "text", "chars", "linked"])
+            rows += [(host, page, i, path, text, len(text), links) for i, (path, _, text, links) in enumerate(blocks)]
+        yield pd.DataFrame(rows, columns=["host", "page", "place", "path", "text", "chars", "linked"])
 
 
-def unimportant_styles(pages: DataFrame) -> DataFrame:
-    """(host, styles): the style paths of each host whose importance is below ``KEEP_FROM``."""
+def repeated_styles(pages: DataFrame) -> DataFrame:
+    """(host, styles): the style paths of each host whose content importance is below ``KEEP_FROM``."""
     blocks = pages.select(url_host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")).mapInPandas(
-        _block_rows, "host string, page long, place int, path string, given double, text string, chars long, linked long")
+        _block_rows, "host string, page long, place int, path string, text string, chars long, linked long")
     once = blocks.withColumn("text", F.xxhash64("text")).distinct()
     texts = (once.groupBy("host", "path", "text")
-             .agg(F.count("*").alias("n"), F.min("given").alias("given"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")))
+             .agg(F.count("*").alias("n"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")))
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
     nodes = texts.groupBy("host", "path").agg(
-        F.min("given").alias("given"), F.least(F.lit(1.0), F.sum("linked") / F.sum("chars")).alias("linked"),
+        F.least(F.lit(1.0), F.sum("linked") / F.sum("chars")).alias("linked"),
         F.when(total < 3, 1.0).otherwise(entropy / F.log(total)).alias("variety"))
-    low = (F.col("given") + F.col("variety") * (1 - F.col("linked"))) / 2 < KEEP_FROM
+    low = F.col("variety") * (1 - F.col("linked")) < KEEP_FROM
     return nodes.where(low).groupBy("host").agg(F.collect_list("path").alias("styles"))
 
 
@@ -167,14 +203,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by an empty line. A null or empty page has an empty text; pages without a
     URL form one site. Unclosed and stray tags are tolerated. Pages are read twice and not shuffled
-    as long as the list of unimportant styles is small enough to broadcast.
+    as long as the list of repeated styles is small enough to broadcast.
     """
     def texts(html_pages: pd.Series, styles: pd.Series) -> pd.Series:
         return pd.Series([
-            "\n\n".join(text for path, _, text, _ in page_blocks(source or "") if path not in low)
+            "\n\n".join(main_blocks(source or "", low))
             for source, low in zip(html_pages, (set(s) if s is not None else set() for s in styles))], dtype=object)
 
-    styles = sized_side(unimportant_styles(pages).withColumnRenamed("host", "_host").withColumnRenamed("styles", "_styles"))
+    styles = sized_side(repeated_styles(pages).withColumnRenamed("host", "_host").withColumnRenamed("styles", "_styles"))
     main_text = F.pandas_udf(texts, "string")
     return (pages.join(styles, url_host(F.col("url")) == F.col("_host"), "left")
             .withColumn("text", main_text("html", "_styles")).drop("_host", "_styles"))

@@ -202,6 +202,14 @@ def test_silent_elements_without_an_end_tag_hide_no_text(source, texts):
     assert [text for _, _, text, _ in page_text.page_blocks(source)] == texts
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><div>{0}</div><div class=sidebar>Hot</div></body>", "<form><div class=ad>Buy</div><p>{0}</form>",
+    "<main class='with-comments'><p>{0}</p><div class=comments>Nice</div></main>",
+    "<form><div class=ad>Buy a lot of what nobody needs</div><article>{0}</article><aside><article>Next</article></aside></form>"])
+def test_names_around_the_main_text_do_not_remove_it(page):
+    assert page_text.main_blocks(page.format("A long story"), set()) == ["A long story"]
+
+
 def test_copies_of_a_page_are_no_menu(spark):
     story = "".join(f"<p>Part {i} of the story" for i in range(10))
     pages = [f"<div class=top>Site of the year</div><div class=text>{x}</div>" for x in [story] * 40 + ["<p>Second", "<p>Third"]]
