@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import defaultdict
 from itertools import combinations
 
@@ -244,3 +245,34 @@ def test_licence_rules_need_their_sentences_in_order(spark):
             (4, None), (5, ""), (6, "no licence"), (None, "Released under the MIT License."), (3, "other")]
     got = [(r["doc_id"], r["licenses"]) for r in licenses.scan_licenses(docs(spark, rows)).collect()]
     assert sorted(got, key=str) == sorted([(1, ["MIT"]), (2, []), (3, ["CC-BY-NC-4.0", "MIT"]), (4, []), (5, []), (6, []), (None, ["MIT"]), (3, [])], key=str)
+
+
+OFFICIAL_TEXTS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.""",
+    "GPL-2.0-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "LGPL-2.1-or-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "AGPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""}
+OFFICIAL_TEXTS["BSD-3-Clause"] = OFFICIAL_TEXTS["BSD-2-Clause"] + """
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
+
+
+def test_official_licence_texts_are_found(spark):
+    names = sorted(OFFICIAL_TEXTS)
+    wrapped = ["\n\n".join(textwrap.fill(x, 72, initial_indent=" * ", subsequent_indent=" * ") for x in OFFICIAL_TEXTS[n].split("\n\n")) for n in names]
+    texts = [OFFICIAL_TEXTS[n] for n in names] + wrapped + ["\n\n".join(OFFICIAL_TEXTS[n] for n in names)]
+    got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(docs(spark, list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate([[n] for n in names * 2] + [names]))
