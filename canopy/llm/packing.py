@@ -95,7 +95,8 @@ class WordTokenizer:
         marks = np.flatnonzero((data[1:-1] == 0x2C) | (data[1:-1] == 0x2E)) + 1
         before = data[marks - 1] | 0x20
         marks = marks[(before >= 0x61) & (before <= 0x7A) & ~NOT_SPACE[data[marks + 1]]]
-        return np.sort(np.concatenate([begin, marks]))
+        starts = np.sort(np.concatenate([begin, marks]))
+        return starts[np.diff(starts, prepend=-1) > 0]  # a text may start with such a mark
 
 
 @lru_cache(maxsize=1)

@@ -131,6 +131,15 @@ def test_packed_pieces_give_back_every_token(spark):
         packing.pack_documents(docs(spark, rows), tokenizer, 1000)
 
 
+def test_a_text_may_start_with_a_mark_after_a_letter():
+    tokenizer = default_tokenizer()
+    texts = ["abc", ", def", "ghi. jkl", ". x", "a, b"]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])
+    ids, counts = packing.WordTokenizer(tokenizer).encode(data, offsets)
+    want = [Tokenizer.from_str(tokenizer).encode(x, add_special_tokens=False).ids for x in texts]
+    assert ids.tolist() == sum(want, []) and counts.tolist() == [len(x) for x in want]
+
+
 def test_length_buckets_are_folders(spark, scratch):
     packing.write_length_buckets(packing.pack_documents(docs(spark, [(1, "a b c d e")]), default_tokenizer()), f"{scratch}/buckets")
     assert sorted(x for x in os.listdir(f"{scratch}/buckets") if "=" in x) == ["length=2", "length=4"]
