@@ -33,6 +33,10 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return (packed * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)
 
 
+#: Bucket of trigrams without a letter, which say nothing about a language.
+_BLANK = int(_trigrams(np.full(1, 32, np.uint8), np.array([0, 1]))[0])
+
+
 def codewords(n: int) -> np.ndarray:
     """Codewords of +1 and -1 for ``n`` languages (rows), without bits that are equal for all."""
     if n < 2:
@@ -82,11 +86,13 @@ def train_language_model(labelled: DataFrame, sample_docs: int = 20_000) -> Lang
     languages = sorted(counts["lang"].unique())
     table = np.full((len(languages), 1 << BUCKET_BITS), 0.5)
     table[np.searchsorted(languages, counts["lang"].to_numpy(dtype=str)) if languages else [], counts["bucket"]] += counts["n"]
+    table[:, _BLANK] = 0.5
     share = table / table.sum(axis=1, keepdims=True)
     codes = codewords(len(languages))
     weights = np.zeros((codes.shape[1], 1 << BUCKET_BITS))
     for bit, side in enumerate(codes.T > 0):
         weights[bit] = np.log(share[side].mean(axis=0)) - np.log(share[~side].mean(axis=0))
+    weights[:, _BLANK] = 0
     expected = share @ weights.T * codes  # mean margin of each language for its own bits
     scale = np.maximum(expected.min(axis=0), 1e-3) if len(languages) else np.ones(0)
     return LanguageModel(languages, codes, (4 * weights / np.maximum(expected.mean(axis=0), 1e-3)[:, None]).astype(np.float32),
@@ -108,7 +114,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, ambiguity: float =
             for first, data, offsets in text_runs(column):
                 buckets = _trigrams(data, offsets)
                 margins = np.stack([sum_per_text(w[buckets], offsets) for w in model.weights], axis=1) if len(model.weights) else np.zeros((len(offsets) - 1, 0))
-                loss = model.losses(margins / np.maximum(np.diff(offsets), 1)[:, None])
+                lettered = sum_per_text((buckets != _BLANK).astype(np.float32), offsets)
+                loss = model.losses(margins / np.maximum(lettered, 1)[:, None])
                 if not model.languages:
                     best.append(np.zeros(len(loss), np.int64))
                     score.append(np.zeros(len(loss)))

@@ -171,6 +171,8 @@ def test_language_models_learn_codewords_and_flag_letterless_texts(spark):
     texts = [(1, "The thing and the thing"), (2, "nicht und der"), (3, "para los que"), (4, None), (5, ""), (6, "12 !?"), (7, "the " * 50_000)]
     got = {r["doc_id"]: (r["lang_pred"], 0 <= r["score"] <= 1) for r in language.predict_languages(docs(spark, texts), model).collect()}
     assert got == {i: (lang, True) for i, lang in enumerate(["xx", "yy", "zz", "und", "und", "und", "xx"], 1)}
+    table = language.predict_languages(docs(spark, [(1, "12.50 | 7,031 | " * 200 + "nicht und der sich")]), model).first()
+    assert (table["lang_pred"], table["ambiguous"]) == ("yy", False)
     nothing = language.train_language_model(spark.createDataFrame([], "lang string, text string"))
     assert language.predict_languages(docs(spark, texts[:1]), nothing).first()["lang_pred"] == "und"
     codes = language.codewords(9)
