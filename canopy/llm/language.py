@@ -27,9 +27,14 @@ _LETTERS = np.array([b if b >= 0x80 or chr(b).islower() else b + 32 if chr(b).is
 
 
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hash bucket of the three bytes from each position on (spaces past the end of the run)."""
+    """Hash bucket of the three bytes from each position on, with blanks past the end of each text."""
     letters = np.append(_LETTERS[data], np.full(2, 32, np.uint32))
-    packed = letters[:-2] | letters[1:-1] << np.uint32(8) | letters[2:] << np.uint32(16)
+    second, third = letters[1:-1].copy(), letters[2:].copy()
+    ends = offsets[1:]
+    second[ends[ends > 0] - 1] = 32
+    third[ends[ends > 0] - 1] = 32
+    third[ends[ends > 1] - 2] = 32
+    packed = letters[:-2] | second << np.uint32(8) | third << np.uint32(16)
     return (packed * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)
 
 

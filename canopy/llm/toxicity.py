@@ -2,14 +2,15 @@
 
 Terms are words and word beginnings, as insults also occur inside compounds. A first pass over the
 training sample counts in how many toxic and other documents each hashed term occurs and keeps the
-most telling ones; a factorization machine is then fitted to those. Besides a weight per term it learns
+most telling ones; a second one adds terms that tell something only beside one of those. A factorization
+machine is then fitted to both. Besides a weight per term it learns
 a vector per term, whose products give a weight to every pair, such as an insult next to the mention
 of a group, which no sum of single weights can express. Its size is fixed by parameters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm.sampling import training_sample
 from canopy.llm.textbatch import hash_words, text_runs, word_starts
+from canopy.sinks.tables import cut_lineage
 
 _U = np.uint64
 TERM_BITS = 20
@@ -91,29 +93,46 @@ class FactorizationMachine:
             mean = 0.9 * mean + 0.1 * slope
             square = 0.999 * square + 0.001 * slope**2
             values -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
-            self.bias, self.weights, self.vectors = values[0], values[1:size + 1], values[size + 1:].reshape(size, -1)
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << TERM_BITS), np.int64)
-    for batch in batches:
-        toxic = batch.column("toxic").to_numpy()
-        for first, data, offsets in text_runs(batch.column("text")):
-            seen = [np.zeros(0, np.int64), *(owner << TERM_BITS | terms for terms, owner in document_terms(data, offsets))]
-            pairs = np.unique(np.concatenate(seen))
-            np.add.at(counts, (toxic[first + (pairs >> TERM_BITS)], pairs & (1 << TERM_BITS) - 1), 1)
-    for label in (0, 1):
-        used = np.flatnonzero(counts[label])
-        yield pa.record_batch({"label": np.full(len(used), label), "term": used, "n": counts[label][used]})
-
-
-def _telling_terms(counts: DataFrame, docs: np.ndarray, n_terms: int, least_docs: int) -> np.ndarray:
-    """The ``n_terms`` terms that toxic documents most surely have more often than others."""
-    share = float(docs[1] / docs.sum())
-    per_term = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("toxic"))
+            self.bias, self.weights, self.vectors = values[0], values[1:size + 1], values[size + 1:].reshape(self.vectors.shape)
+
+
+def _count_terms(beside: FactorizationMachine | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Toxic and other documents holding each term; only documents that hold a term of the model ``beside``, if given.
+
+    Term -1 counts all documents that were looked at.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, docs = np.zeros((2, 1 << TERM_BITS), np.int64), np.zeros(2, np.int64)
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy()
+            for first, data, offsets in text_runs(batch.column("text")):
+                texts = np.arange(len(offsets) - 1) if beside is None else np.unique(beside.choose(data, offsets)[0])
+                seen = [np.zeros(0, np.int64), *(owner << TERM_BITS | terms for terms, owner in document_terms(data, offsets))]
+                pairs = np.unique(np.concatenate(seen))
+                pairs = pairs[np.isin(pairs >> TERM_BITS, texts)]
+                np.add.at(counts, (toxic[first + (pairs >> TERM_BITS)], pairs & (1 << TERM_BITS) - 1), 1)
+                docs += np.bincount(toxic[first + texts], minlength=2)
+        for label in (0, 1):
+            used = np.flatnonzero(counts[label])
+            yield pa.record_batch({"label": np.full(len(used) + 1, label), "term": np.append(used, -1), "n": np.append(counts[label][used], docs[label])})
+    return run
+
+
+def _telling_terms(counts: DataFrame, n_terms: int, known: np.ndarray, least_docs: int = 5) -> np.ndarray:
+    """``known`` and up to ``n_terms`` other terms whose documents are most surely more often toxic than the rest.
+
+    With known terms, terms whose documents are less often toxic are telling as well.
+    """
+    per_term = cut_lineage(counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("toxic")))
+    docs = per_term.where("term = -1").first()
+    if not docs or not 0 < docs["toxic"] < docs["n"]:
+        return known
+    share = docs["toxic"] / docs["n"]
     surplus = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share)))  # in standard deviations
-    best = per_term.where(F.col("n") >= least_docs).withColumn("surplus", surplus).where("surplus > 4")
-    return np.array(sorted(r["term"] for r in best.orderBy(F.desc("surplus"), "term").limit(n_terms).select("term").collect()), dtype=np.int64)
+    best = (per_term.where((F.col("term") >= 0) & (F.col("n") >= least_docs) & ~F.col("term").isin(known.tolist()))
+            .withColumn("surplus", F.abs(surplus) if len(known) else surplus).where("surplus > 4")
+            .orderBy(F.desc("surplus"), "term").limit(n_terms).select("term"))
+    return np.array(sorted([*known.tolist(), *(r["term"] for r in best.collect())]), dtype=np.int64)
 
 
 def train_toxicity_model(labelled: DataFrame, sample_docs: int = 40_000, n_terms: int = 2048, factors: int = 4,
@@ -129,8 +148,10 @@ def train_toxicity_model(labelled: DataFrame, sample_docs: int = 40_000, n_terms
         docs[row["toxic"]] = row["count"]
     model = FactorizationMachine(np.zeros(0, np.int64), -30.0 if docs[1] == 0 else 30.0, np.zeros(0), np.zeros((0, factors)))
     if docs.all():
-        counts = rows.mapInArrow(_count_terms, "label long, term long, n long")
-        model.terms = _telling_terms(counts, docs, n_terms, least_docs=5)
+        # A quarter of the places is for words that are harmless by themselves and matter only beside a telling one.
+        for places, beside in ((n_terms - n_terms // 4, None), (n_terms // 4, model)):
+            counts = rows.mapInArrow(_count_terms(beside), "label long, term long, n long")
+            model.terms = _telling_terms(counts, places, model.terms)
         size = len(model.terms)
         model.bias, model.weights = float(np.log(docs[1] / docs[0])), np.zeros(size)
         model.vectors = np.random.default_rng(1).normal(0, 0.01, (size, factors))

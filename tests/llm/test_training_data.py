@@ -179,6 +179,19 @@ def test_language_models_learn_codewords_and_flag_letterless_texts(spark):
     assert min((a != b).sum() for a, b in combinations(codes, 2)) >= codes.shape[1] // 2 - 1
 
 
+def test_languages_of_short_texts_do_not_depend_on_their_neighbours(spark):
+    texts = ["de", "über", "the house", "la", "", None, "é", "x"]
+    model = language.train_language_model(spark.createDataFrame(
+        [("de", "über die Felder und den Wald"), ("en", "the house and the garden"), ("fr", "la maison de la mère")] * 3, "lang string, text string"))
+
+    def predicted(rows):
+        return {r["doc_id"]: (r["lang_pred"], round(r["score"], 9)) for r in language.predict_languages(docs(spark, rows).coalesce(1), model).collect()}
+
+    rows = list(enumerate(texts))
+    alone = {k: v for row in rows for k, v in predicted([row]).items()}
+    assert predicted(rows) == alone == predicted(rows[::-1])
+
+
 def test_pairs_of_terms_decide_toxicity(spark):
     # Made up for the test: either word alone is harmless, both together are toxic.
     rng = random.Random(6)
@@ -192,6 +205,24 @@ def test_pairs_of_terms_decide_toxicity(spark):
     assert toxicity.score_toxicity(docs(spark, texts), toxicity.train_toxicity_model(labelled.limit(0))).first()["score"] < 0.01
 
 
+def test_a_harmless_word_can_turn_toxic_beside_another(spark):
+    # Made up for the test: "neighbours" occurs in clean texts mostly; only beside "blockhead" is it toxic.
+    rng = random.Random(8)
+    kinds = [(0, "neighbours")] * 12 + [(1, "neighbours blockhead")] + [(0, "blockhead")] + [(1, "villain")] * 2 + [(0, "")] * 4
+    rows = [(label, f"{made_up_text(rng, 8, 50)} {words}") for _ in range(50) for label, words in kinds]
+    model = toxicity.train_toxicity_model(spark.createDataFrame(rows, "toxic int, text string"), steps=400)
+    texts = [(1, "w1 blockhead w2"), (2, "w1 neighbours"), (3, "blockhead w3 Neighbours"), (4, "villain")]
+    got = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(docs(spark, texts), model).collect()}
+    assert got == {1: 0, 2: 0, 3: 1, 4: 1}
+
+
+def test_toxicity_without_a_telling_term_is_the_share_of_toxic_rows(spark):
+    rows = [(i % 4 == 0, f"word{i}") for i in range(40)]
+    model = toxicity.train_toxicity_model(spark.createDataFrame([(int(toxic), text) for toxic, text in rows], "toxic int, text string"))
+    scores = [r["score"] for r in toxicity.score_toxicity(docs(spark, [(1, "word3"), (2, None)]), model).collect()]
+    assert scores == pytest.approx([0.25, 0.25], abs=0.02)
+
+
 def test_page_text_leaves_out_everything_around_the_article(spark):
     def page(i):
         return (f"<html><head><title>t</title></head><body><nav><a href='/'>Home {i}</a></nav><div class=ad>Buy {i}</div><article><h1>Head &amp; {i}</h1>"
