@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import decontamination, language, licenses, line_dedup, near_duplicates, packing, page_text, toxicity, url_filter, vector_search
+from canopy.llm import (conversation_trie, decontamination, language, lexical_search, licenses, line_dedup, near_duplicates, packing,
+                        page_text, quality, toxicity, url_filter, vector_search)
 from canopy.llm.sampling import training_sample
 from canopy.sources.tables import read_table
 
@@ -21,6 +22,8 @@ URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.exam
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 #: Labelled documents that the toxicity model learns from at most, by and large.
 TOXICITY_SAMPLE = 40_000
+#: The same for the quality model.
+QUALITY_SAMPLE = 20_000
 
 
 def _fold(n: int) -> Column:
@@ -67,6 +70,16 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "held_out", "score", "predicted")
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document; one fold in three is held out of training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").where((_fold(3) != 1) & F.col("quality").isin(0, 1))
+    labelled = docs.join(F.broadcast(training_sample(labels, "doc_id", QUALITY_SAMPLE)), "doc_id")
+    model = quality.train_quality_model(labelled, ["n_chars"], QUALITY_SAMPLE)
+    return quality.score_quality(docs.withColumn("held_out", F.coalesce(_fold(3) == 1, F.lit(False))), model, ["n_chars"]).select(
+        "doc_id", "held_out", "score", "predicted")
+
+
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
@@ -94,3 +107,16 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def shared_conversation_beginnings(conversations: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """What conversations that begin alike save, per distinct run of first turns, with a digest of those that end there."""
+    trie = conversation_trie.build_trie(conversations, conv_ids)
+    return (trie.nodes.join(conversation_trie.end_digests(trie.ends), "node", "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+                    F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
+
+
+def best_documents_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, by their words."""
+    return lexical_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
