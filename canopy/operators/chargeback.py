@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions import paths as P
 from canopy.functions.common import MONEY, credit_total, utc_date
+from canopy.operators.costs import split_repeats
 from canopy.operators.hierarchy import Chains, project_ancestors
 from canopy.sinks.tables import cut_lineage
 
@@ -112,10 +113,12 @@ def cost_restated_to_current_tree(billing: DataFrame, nodes: DataFrame, chains:
 def usage_facts(billing: DataFrame) -> DataFrame:
     """One flat row per distinct usage line, with credits netted and the net also in US dollars.
 
-    Lines equal in every column are copies of one line and counted in ``copies``. The conversion rate is in
+    Lines equal in every column are copies of one line and counted in ``copies``; lines that occur once are not shuffled for
+    that, as long as the hashes of the others are few enough to broadcast. The conversion rate is in
     units of the currency per US dollar; a rate of 0 gives no dollar amount.
     """
-    distinct = billing.groupBy(*billing.columns).agg(F.count("*").alias("copies"))
+    once, candidates = split_repeats(billing)
+    distinct = once.withColumn("copies", F.lit(1).cast("long")).unionByName(candidates.groupBy(*billing.columns).agg(F.count("*").alias("copies")))
     credits = credit_total("credits")
     net = (F.col("cost").cast(MONEY) + credits).cast("double")
     return distinct.select(

@@ -309,20 +309,25 @@ def late_arriving_rows(billing: DataFrame, late_days: int = 1) -> DataFrame:
                  F.count_distinct(F.col("project.id")).alias("projects")))
 
 
+def split_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that occur once, and the rest, which are the candidates for copies of each other.
+
+    A 128-bit hash of all columns is counted first (a shuffle of 16 bytes per row, combined map-side).
+    Two different rows that share a hash by chance are among the candidates, too.
+    """
+    cols = [F.col(c) for c in rows.columns]
+    hashed = rows.withColumns({"_h1": F.xxhash64(F.lit(1), *cols), "_h2": F.xxhash64(F.lit(2), *cols)})
+    repeated = sized_side(hashed.groupBy("_h1", "_h2").count().where(F.col("count") >= 2).select("_h1", "_h2"))
+    return tuple(hashed.join(repeated, ["_h1", "_h2"], how).drop("_h1", "_h2") for how in ("left_anti", "left_semi"))
+
+
 def repeated_billing_rows(billing: DataFrame) -> DataFrame:
     """Groups of usage lines equal in every column (nested values included, NULLs equal).
 
-    Exact repeats are rare, so a 128-bit row hash is counted first (a shuffle of 16 bytes per
-    row, combined map-side); only rows whose hash occurs twice are then grouped on all of
-    their columns, which keeps the result exact while the full-width shuffle touches only the
-    candidates.
+    Exact repeats are rare, so only rows whose hash occurs twice are grouped on all of their columns,
+    which keeps the result exact while the full-width shuffle touches only the candidates.
     """
-    cols = [F.col(c) for c in billing.columns]
-    hashed = billing.withColumns({"_h1": F.xxhash64(F.lit(1), *cols), "_h2": F.xxhash64(F.lit(2), *cols)})
-    repeated_hashes = sized_side(hashed.groupBy("_h1", "_h2").count().where(F.col("count") >= 2)
-                                 .select("_h1", "_h2"))
-    candidates = hashed.join(repeated_hashes, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
-    groups = candidates.groupBy(*billing.columns).agg(F.count(F.lit(1)).alias("copies"))
+    groups = split_repeats(billing)[1].groupBy(*billing.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select(
         F.col("project.id").alias("project_id"), "usage_start_time",
         F.col("sku.id").alias("sku_id"), "cost", "export_time", "copies",

@@ -2,18 +2,16 @@
 
 The tree is a table of nodes ``(node_id, node_type, parent_id, display_name, ...)``. Every
 question about ancestry (a project's organization and folders, the ancestor/descendant
-closure, broken chains, subtree project counts) comes from one operator, ``walk_chains``,
-which follows ``parent_id`` from every node at once:
-
-* the frontier holds one row per (start node, next id to visit) and is joined to the node
-  table once per round, so the number of rounds is the depth of the deepest chain, not the
-  number of nodes;
-* each round's join is checkpointed to the session's checkpoint folder, which keeps the plan
-  short and survives lost executors; the node table is materialized once and broadcast when
-  its counted size allows, else hash-partitioned on ``node_id`` so each round shuffles only
-  the frontier;
-* a list of visited ids travels with each row, so a cycle ends the walk on the first
-  revisit instead of looping.
+closure, broken chains, subtree project counts) comes from one operator, ``walk_chains``:
+
+* only nodes that other nodes name as their parent are followed upward, by pointer doubling: a node
+  knows the nodes up to some point above it, and takes over what the node at that point knows. Each
+  round doubles the distance covered, so a chain of 1,000 folders takes about 10 rounds;
+* each round is checkpointed to the session's checkpoint folder, which keeps the plan short and
+  survives lost executors;
+* all other nodes, projects above all, are joined once to what is known of their parent; where only some
+  projects are asked for, only they are;
+* a node met twice ends the chain, so cycles do not loop.
 
 A node's chain ends at the first organization (``resolved``), at a missing or NULL parent
 (``missing_parent``) or at a revisit (``cycle``). A project *resolves* when its chain is
@@ -40,62 +38,64 @@ FOLDER_STRUCTURE = "array<struct<folder_name:string,folder_level:bigint>>"
 class Chains:
     """Result of ``walk_chains``.
 
-    ``steps``: one row per (start node, ancestor on its chain): ``start_id``, ``start_type``,
-    ``pos`` (1 = parent), ``ancestor_id``, ``ancestor_type``, ``ancestor_name``.
-    ``outcome``: one row per non-organization start node: ``start_id``, ``start_type``,
-    ``status``, ``org_id`` and ``depth`` (folders between node and org) when resolved, and
-    ``via_folders`` (every node strictly between start and org is a folder).
+    ``paths``: one row per non-organization start node: ``start_id``, ``start_type``, ``status`` and
+    ``chain``, its ancestors, parent first (array of struct<id, type, name>).
     """
 
-    steps: DataFrame
-    outcome: DataFrame
-
-
-def walk_chains(nodes: DataFrame) -> Chains:
-    """Follow parent pointers from every non-organization node until each chain ends."""
-    spark = nodes.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tree = sized_side(
-        nodes.select(F.col("node_id").alias("_nid"), F.col("node_type").alias("_ntype"),
-                     F.col("parent_id").alias("_npar"), F.col("display_name").alias("_nname"))
-        .repartition(n_parts, "_nid"))
-
-    frontier = nodes.where(F.col("node_type") != "organization").select(
+    paths: DataFrame
+
+    @property
+    def steps(self) -> DataFrame:
+        """One row per (start node, ancestor on its chain): ``start_id``, ``start_type``, ``pos`` (1 =
+        parent), ``ancestor_id``, ``ancestor_type``, ``ancestor_name``."""
+        return self.paths.select("start_id", "start_type", F.posexplode("chain").alias("_pos", "a")).select(
+            "start_id", "start_type", (F.col("_pos") + 1).alias("pos"), F.col("a.id").alias("ancestor_id"),
+            F.col("a.type").alias("ancestor_type"), F.col("a.name").alias("ancestor_name"))
+
+    @property
+    def outcome(self) -> DataFrame:
+        """One row per start node: ``start_id``, ``start_type``, ``status``, ``org_id`` and ``depth`` (folders
+        between node and org) when resolved, and ``via_folders`` (every node strictly between start and
+        org is a folder)."""
+        resolved = F.col("status") == RESOLVED
+        n = F.size("chain")
+        return self.paths.select(
+            "start_id", "start_type", "status", F.when(resolved, F.get("chain", n - 1)["id"]).alias("org_id"),
+            F.when(resolved, n - 1).alias("depth"),
+            F.forall(F.slice("chain", 1, F.greatest(n - 1, F.lit(0))), lambda a: a["type"] == "folder").alias("via_folders"))
+
+
+def _chains_of_parents(nodes: DataFrame) -> DataFrame:
+    """For every node that is a parent: ``id``, ``status`` and ``chain``, itself first."""
+    parents = nodes.select(F.col("parent_id").alias("node_id")).where("node_id is not null").distinct()
+    own = nodes.join(parents, "node_id", "left_semi")
+    is_org = F.col("node_type") == "organization"
+    known = cut_lineage(own.select(
+        F.col("node_id").alias("id"), F.array(F.struct(F.col("node_id").alias("id"), F.col("node_type").alias("type"), F.col("display_name").alias("name"))).alias("chain"),
+        F.when(is_org, RESOLVED).when(F.col("parent_id").isNull(), MISSING_PARENT).alias("status"),
+        F.when(~is_org, F.col("parent_id")).alias("above")))
+    while not known.where("status is null").isEmpty():
+        upper = known.select(F.col("id").alias("above"), F.col("chain").alias("_chain"), F.col("status").alias("_status"), F.col("above").alias("_above"))
+        both = F.concat("chain", F.coalesce("_chain", F.array().cast(known.schema["chain"].dataType)))
+        revisits = F.size(F.array_distinct(F.transform(both, lambda a: a["id"]))) < F.size(both)
+        status = F.when(F.col("_chain").isNull(), MISSING_PARENT).when(revisits, CYCLE).otherwise(F.col("_status"))
+        longer = known.where("status is null").join(upper, "above", "left").select(
+            "id", F.when(revisits, F.array_distinct(both)).otherwise(both).alias("chain"), status.alias("status"), F.when(status.isNull(), F.col("_above")).alias("above"))
+        known = cut_lineage(known.where("status is not null").union(longer))
+    return known.select("id", "status", "chain")
+
+
+def walk_chains(nodes: DataFrame, start_ids: DataFrame | None = None) -> Chains:
+    """Chains of all non-organization nodes, or of those whose id is in the column ``projectid`` of ``start_ids``."""
+    above = sized_side(_chains_of_parents(nodes))
+    starts = nodes.where(F.col("node_type") != "organization")
+    if start_ids is not None:
+        starts = starts.join(sized_side(start_ids.select(F.col("projectid").alias("node_id")).distinct()), "node_id", "left_semi")
+    # On a cycle, the chain of a node's parent leads back to the node.
+    chain = F.coalesce(F.filter("chain", lambda a: a["id"] != F.col("node_id")), F.array().cast(above.schema["chain"].dataType))
+    return Chains(cut_lineage(starts.join(above, F.col("parent_id") == F.col("id"), "left").select(
         F.col("node_id").alias("start_id"), F.col("node_type").alias("start_type"),
-        F.col("parent_id").alias("cur"), F.lit(1).alias("pos"),
-        F.array(F.col("node_id")).alias("visited"), F.lit(True).alias("via_folders"))
-
-    steps, outcomes = [], []
-    while True:  # the visited list ends every chain
-        j = frontier.join(tree, frontier["cur"] == tree["_nid"], "left")
-        state = (F.when(F.col("cur").isNull() | F.col("_nid").isNull(), F.lit(MISSING_PARENT))
-                 .when(F.array_contains(F.col("visited"), F.col("cur")), F.lit(CYCLE))
-                 .when(F.col("_ntype") == "organization", F.lit(RESOLVED))
-                 .otherwise(F.lit("continue")))
-        j = cut_lineage(j.withColumn("_state", state))
-
-        steps.append(j.where(F.col("_state").isin(RESOLVED, "continue")).select(
-            "start_id", "start_type", "pos", F.col("cur").alias("ancestor_id"),
-            F.col("_ntype").alias("ancestor_type"), F.col("_nname").alias("ancestor_name")))
-        outcomes.append(j.where(F.col("_state") != "continue").select(
-            "start_id", "start_type", F.col("_state").alias("status"),
-            F.when(F.col("_state") == RESOLVED, F.col("cur")).alias("org_id"),
-            F.when(F.col("_state") == RESOLVED, F.col("pos") - 1).alias("depth"),
-            "via_folders"))
-        frontier = j.where(F.col("_state") == "continue").select(
-            "start_id", "start_type", F.col("_npar").alias("cur"), (F.col("pos") + 1).alias("pos"),
-            F.concat(F.col("visited"), F.array(F.col("cur"))).alias("visited"),
-            (F.col("via_folders") & (F.col("_ntype") == "folder")).alias("via_folders"))
-        if frontier.isEmpty():
-            break
-
-    def union(parts):
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    return Chains(steps=union(steps), outcome=union(outcomes))
+        F.coalesce("status", F.lit(MISSING_PARENT)).alias("status"), chain.alias("chain"))))
 
 
 def project_outcomes(chains: Chains) -> DataFrame:
@@ -111,41 +111,30 @@ def project_outcomes(chains: Chains) -> DataFrame:
         F.when(resolved, F.col("depth").cast("int")).alias("depth"))
 
 
-def resolved_project_steps(chains: Chains) -> DataFrame:
-    """Chain steps of resolved projects only."""
-    ok = project_outcomes(chains).where("resolved").select(F.col("projectid").alias("start_id"),
-                                                              "org_id", "depth")
-    return chains.steps.join(ok, "start_id")
+def _resolved_paths(chains: Chains) -> DataFrame:
+    """Paths of resolved projects only, with ``org`` (the organization) and the chain up to it as ``folders``."""
+    n = F.size("chain")
+    folders = F.slice("chain", 1, F.greatest(n - 1, F.lit(0)))
+    return (chains.paths.where((F.col("start_type") == "project") & (F.col("status") == RESOLVED))
+            .where(F.forall(folders, lambda a: a["type"] == "folder"))
+            .withColumns({"org": F.get("chain", n - 1), "folders": folders}))
 
 
 def project_ancestors(chains: Chains) -> DataFrame:
     """Every ancestor of every resolved project, leaf first (pos 1 is the parent)."""
-    return resolved_project_steps(chains).select(
+    return Chains(_resolved_paths(chains)).steps.select(
         F.col("start_id").alias("projectid"), F.col("pos").cast("int").alias("pos"),
         "ancestor_type", "ancestor_id")
 
 
-def _folders_root_first(steps: DataFrame) -> DataFrame:
-    """Per resolved project: its folders as (level, id, name), level 1 under the organization."""
-    return (steps.where(F.col("ancestor_type") == "folder")
-            .groupBy("start_id")
-            .agg(F.array_sort(F.collect_list(F.struct(
-                (F.col("depth") - F.col("pos") + 1).cast("bigint").alias("level"),
-                F.col("ancestor_id").alias("id"), F.col("ancestor_name").alias("name")))).alias("folders")))
-
-
 def resolved_projects(chains: Chains) -> DataFrame:
     """One row per resolved project: ``projectid``, org id and name, depth and root-first
     folder list ``folders`` (array of struct<level, id, name>)."""
-    steps = resolved_project_steps(chains)
-    orgs = steps.where(F.col("ancestor_type") == "organization").select(
-        "start_id", "org_id", "depth", F.col("ancestor_name").alias("org_name"))
-    folders = _folders_root_first(steps)
-    empty = F.array().cast("array<struct<level:bigint,id:string,name:string>>")
-    return (orgs.join(folders, "start_id", "left")
-            .select(F.col("start_id").alias("projectid"), "org_id", "org_name",
-                    F.col("depth").cast("int").alias("depth"),
-                    F.coalesce(F.col("folders"), empty).alias("folders")))
+    folders = F.transform(F.reverse("folders"), lambda a, i: F.struct(
+        (i + 1).cast("bigint").alias("level"), a["id"].alias("id"), a["name"].alias("name")))
+    return _resolved_paths(chains).select(
+        F.col("start_id").alias("projectid"), F.col("org.id").alias("org_id"), F.col("org.name").alias("org_name"),
+        F.size("folders").alias("depth"), folders.alias("folders"))
 
 
 def lineage_paths(nodes_or_chains) -> DataFrame:

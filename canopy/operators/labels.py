@@ -36,6 +36,7 @@ CELLS = ["projectid", "resource", "resourceid", "sub_resource", "sub_resource_id
 KEY = ["target_kind", "projectid", "resourceid", "sub_resource_id", "zone"]
 TYPES = ["project", "compute engine", "storage", "bigtable", "bigquery"]
 SUB_TYPES = ["table", "view"]
+CHECK_COLUMNS = ["line_no", "resource_type", "valid", "reject_reason", "label_key", "label_value"]
 LABELS = "array<struct<key:string,value:string>>"
 
 
@@ -78,8 +79,7 @@ def validate_label_rows(cells: DataFrame) -> DataFrame:
 
 def label_line_validation(cells: DataFrame) -> DataFrame:
     """Per sheet line: type, validity, reason for rejection and the parsed label."""
-    return validate_label_rows(cells).select("line_no", "resource_type", "valid", "reject_reason",
-                                             "label_key", "label_value")
+    return validate_label_rows(cells).select(*CHECK_COLUMNS)
 
 
 def label_quality_report(validated: DataFrame) -> DataFrame:
@@ -127,8 +127,12 @@ def group_label_maps(routed: DataFrame) -> DataFrame:
 
 def label_plan(cells: DataFrame) -> DataFrame:
     """Valid requests grouped into one sorted tag set per target resource."""
-    valid = validate_label_rows(cells).where("valid")
-    return group_label_maps(route_label_targets(valid))
+    return plan_of_validated(validate_label_rows(cells))
+
+
+def plan_of_validated(checked: DataFrame) -> DataFrame:
+    """``label_plan`` from what ``validate_label_rows`` returned."""
+    return group_label_maps(route_label_targets(checked.where("valid")))
 
 
 def inventory_keys(inventory: DataFrame) -> DataFrame:
@@ -172,20 +176,20 @@ def _with_plan(inventory: DataFrame, plan: DataFrame, how: str) -> DataFrame:
     return inv.join(p, _key_match(inv, p), how)
 
 
+def label_updates(inventory: DataFrame, plan: DataFrame) -> DataFrame:
+    """Every inventory row, with labels merged for rows a plan target matches, and ``changed``: whether the
+    labels, as a mapping from key to value, are others than before."""
+    planned = F.col("_p_kind").isNotNull()
+    merged = merge_labels(F.col("labels"), F.col("_p_labels"))
+    changed = planned & ~merge_labels(F.col("labels"), F.array().cast(LABELS)).eqNullSafe(merged)
+    return _with_plan(inventory, plan, "left").select(
+        "target_kind", "projectid", "resourceid", "sub_resource_id", "zone",
+        F.when(planned, merged).otherwise(F.col("labels")).alias("labels"), "update_time", changed.alias("changed"))
+
+
 def apply_label_plan(inventory: DataFrame, plan: DataFrame) -> DataFrame:
     """Every inventory row, with labels merged for rows a plan target matches."""
-    j = _with_plan(inventory, plan, "left")
-    labels = F.when(F.col("_p_kind").isNotNull(), merge_labels(F.col("labels"), F.col("_p_labels"))) \
-        .otherwise(F.col("labels"))
-    return j.select("target_kind", "projectid", "resourceid", "sub_resource_id", "zone",
-                    labels.alias("labels"), "update_time")
-
-
-def changed_resources(inventory: DataFrame, plan: DataFrame) -> DataFrame:
-    """Inventory rows whose labels, as a mapping from key to value, a plan changes."""
-    before = merge_labels(F.col("labels"), F.array().cast(LABELS))
-    changed = ~before.eqNullSafe(merge_labels(F.col("labels"), F.col("_p_labels")))
-    return _with_plan(inventory, plan, "inner").where(changed).select(*inventory.columns)
+    return label_updates(inventory, plan).drop("changed")
 
 
 def unmatched_label_targets(plan: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -11,8 +11,11 @@ views under their table names); the tests compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from canopy.functions.common import money_sum
 from canopy.operators import costs as C
+from canopy.operators.layout import cluster_by_tree, clustered_under_ancestor
 from canopy.plans.params import most_billed_level1_folder, most_billed_project
 from canopy.sinks.tables import default_output_root, new_run_id, write_new_table
 from canopy.sources.tables import BILLING, HIERARCHY, NODES, read_table
@@ -120,6 +123,20 @@ def cost_under_ancestor(spark: SparkSession, tables_dir: str, node_id: str | Non
                                  date_from, date_to)
 
 
+COST_UNDER_ANCESTOR_BY_LAYOUT_SQL = COST_UNDER_ANCESTOR_SQL
+
+
+def cost_under_ancestor_by_layout(spark: SparkSession, tables_dir: str, node_id: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Store the billing lines sorted by organization and folder, and sum up one subtree from the part of them that can hold it.
+
+    The stored table serves any number of such reports; ``cost_under_ancestor`` reads all lines for each.
+    """
+    billing = _billing(spark, tables_dir)
+    stored = write_new_table(cluster_by_tree(billing), f"{out_root or default_output_root(spark)}/billing_by_tree/run={new_run_id()}")
+    node = node_id or most_billed_level1_folder(billing)
+    return clustered_under_ancestor(stored, node).agg(money_sum("cost").alias("total_cost")).select(F.lit(node).alias("node_id"), "total_cost")
+
+
 BILLING_UNDER_ANCESTOR_SQL = f"""
 SELECT project.id AS project_id, project.name AS project_name, usage_start_time,
        sku.id AS sku_id, cost, currency, project.ancestry_numbers AS ancestry_numbers

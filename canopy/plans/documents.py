@@ -3,12 +3,16 @@ key-value cell per member."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy.operators import documents as Doc
+from canopy.operators import hierarchy as H
 from canopy.sinks.tables import default_output_root, publish_kv_cells
-from canopy.sources.files import scan_query_source
-from canopy.sources.tables import SCORES, read_table
+from canopy.sources.files import read_sql_text, scan_query_source
+from canopy.sources.tables import INVENTORY, NODES, SCORES, read_table
 
 DEFAULT_FAMILY = "offers"
 DEFAULT_QUALIFIER = "document"
@@ -67,3 +71,22 @@ WHERE id_no IS NOT NULL AND modelCode IS NOT NULL GROUP BY modelCode
 def approx_distinct_members_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct members scored per model code."""
     return Doc.approx_distinct_members_by_code(read_table(spark, tables_dir, SCORES))
+
+
+#: Entries of the project documents; a stored query of the same columns can take its place.
+PROJECT_PROFILES = Path(__file__).with_name("project_profiles.sql")
+
+
+def project_profile_documents(spark: SparkSession, tables_dir: str, query_file: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Fold the rows ``projectid, entry, value`` of a stored query into one JSON document per project.
+
+    The query sees ``project_paths`` (projects that resolve, with organization and folders) and
+    ``resource_inventory``. Each run publishes all documents as key-value cells, which replace those of the run before.
+    """
+    query = read_sql_text(spark, query_file) if query_file else PROJECT_PROFILES.read_text(encoding="utf-8")
+    views = {"project_paths": H.resolved_projects(H.walk_chains(read_table(spark, tables_dir, NODES))), "resource_inventory": read_table(spark, tables_dir, INVENTORY)}
+    rows = scan_query_source(spark, query, views).select(
+        F.col("projectid").alias("id_no"), F.col("entry").alias("modelCode"), F.col("value").alias("R_BB"), F.lit(0).alias("seq"))
+    _, cells = publish_kv_cells(Doc.kv_cells(Doc.member_offer_documents(rows), "profiles", DEFAULT_QUALIFIER),
+                                f"{out_root or default_output_root(spark)}/project_cells")
+    return cells.select(F.decode("row_key", "UTF-8").alias("projectid"), F.decode("value", "UTF-8").alias("document"))

@@ -70,9 +70,9 @@ requested AS (
 """
 
 
-def _chains(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, H.Chains]:
+def _chains(spark: SparkSession, tables_dir: str, requested: DataFrame | None = None) -> tuple[DataFrame, H.Chains]:
     nodes = read_table(spark, tables_dir, NODES)
-    return nodes, H.walk_chains(nodes)
+    return nodes, H.walk_chains(nodes, requested)
 
 
 PROJECT_ANCESTORS_SQL = f"""WITH RECURSIVE {CHAINS_SQL}
@@ -121,8 +121,8 @@ def _requested(spark: SparkSession, tables_dir: str, request_file: str | None =
 
 def unresolved_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested project ids that cannot be resolved, with the reason."""
-    nodes, chains = _chains(spark, tables_dir)
-    return H.unresolved_projects(_requested(spark, tables_dir), nodes, chains)
+    requested = _requested(spark, tables_dir)
+    return H.unresolved_projects(requested, *_chains(spark, tables_dir, requested))
 
 
 BROKEN_TREE_NODES_SQL = f"""WITH RECURSIVE {CHAINS_SQL}
@@ -223,13 +223,12 @@ def hierarchy_refresh(spark: SparkSession, tables_dir: str, user: str = DEFAULT_
     for, which also keeps reruns identical. Publishes a new snapshot of the hierarchy table
     and writes the unresolved requests as error rows; returns the new snapshot.
     """
-    nodes, chains = _chains(spark, tables_dir)
     requested = _requested(spark, tables_dir, request_file, project_id)
+    nodes, chains = _chains(spark, tables_dir, requested)
     root = f"{out_root or default_output_root(spark)}"
     stored = latest_table(spark, f"{root}/folder_hierarchy", read_table(spark, tables_dir, HIERARCHY), continue_run)
     ts = ts if ts is not None else _audit_time(nodes, "update_time")
-    resolved = (H.build_folder_structure(H.resolved_projects(chains))
-                .join(requested, "projectid", "left_semi"))
+    resolved = H.build_folder_structure(H.resolved_projects(chains))
     fresh = H.stamp_audit(resolved, user, ts)
     run = new_run_id()
     write_new_table(H.unresolved_projects(requested, nodes, chains)
@@ -260,10 +259,9 @@ FROM up u LEFT JOIN st ON st.projectid = u.projectid LEFT JOIN same ON same.proj
 def hierarchy_refresh_changes(spark: SparkSession, tables_dir: str, request_file: str | None = None) -> DataFrame:
     """What a hierarchy refresh would do to each requested project that resolves: inserted,
     updated or unchanged, with the stored rows it replaces and the new names."""
-    _, chains = _chains(spark, tables_dir)
     requested = _requested(spark, tables_dir, request_file)
-    fresh = (H.build_folder_structure(H.resolved_projects(chains))
-             .join(requested, "projectid", "left_semi"))
+    _, chains = _chains(spark, tables_dir, requested)
+    fresh = H.build_folder_structure(H.resolved_projects(chains))
     return H.refresh_changes(read_table(spark, tables_dir, HIERARCHY), fresh)
 
 

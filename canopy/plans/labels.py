@@ -8,10 +8,11 @@ the same inventory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators import labels as L
+from canopy.operators.suggestions import inheritance_sheet, suggest_label_targets
 from canopy.plans.costs import money_sql
 from canopy.plans.params import top_value
 from canopy.sinks.tables import cut_lineage, default_output_root, latest_table, new_run_id, publish_snapshot, write_new_table
@@ -168,17 +169,25 @@ def apply_label_requests(spark: SparkSession, tables_dir: str, out_root: str | N
     sheet = scan_label_sheet(spark, sheet_file) if sheet_file else _sheet(spark, tables_dir)
     root = out_root or default_output_root(spark)
     inventory = latest_table(spark, f"{root}/resource_inventory", read_table(spark, tables_dir, INVENTORY), continue_run)
-    return _run_sheet(sheet, inventory, root, new_run_id())
-
-
-def _run_sheet(sheet: DataFrame, inventory: DataFrame, root: str, run: str) -> DataFrame:
-    checked = L.label_line_validation(sheet)
-    plan = L.label_plan(sheet)
-    write_new_table(L.label_quality_report(checked), f"{root}/label_quality_report/run={run}")
-    write_new_table(checked.where(~F.col("valid")), f"{root}/label_quarantine/run={run}")
-    write_new_table(L.unmatched_label_targets(plan, inventory), f"{root}/label_unmatched_targets/run={run}")
-    _, table = publish_snapshot(L.apply_label_plan(inventory, plan), f"{root}/resource_inventory", run)
-    return table
+    return _run_sheet(sheet, inventory, root, new_run_id())[0]
+
+
+def _run_sheet(sheet: DataFrame, inventory: DataFrame, root: str, run: str) -> tuple[DataFrame, tuple]:
+    """The new inventory, and the run's figures as in ``run_label_files``, counted while the outputs are written."""
+    spark = sheet.sparkSession
+    lines, missing, updates = Observation(), Observation(), Observation()
+    count = F.count(F.lit(1))
+    checked = cut_lineage(L.validate_label_rows(sheet))
+    write_new_table(checked.observe(lines, count.alias("total"), F.count_if(~F.col("valid")).alias("invalid"))
+                    .where(~F.col("valid")).select(*L.CHECK_COLUMNS), f"{root}/label_quarantine/run={run}")
+    total, invalid = lines.get["total"], lines.get["invalid"]
+    quality = (total, invalid, invalid * 100 / total if total else None)
+    write_new_table(spark.createDataFrame([quality], "total bigint, invalid bigint, pct_invalid double"), f"{root}/label_quality_report/run={run}")
+    plan = cut_lineage(L.plan_of_validated(checked))
+    write_new_table(L.unmatched_label_targets(plan, inventory).observe(missing, count.alias("n")), f"{root}/label_unmatched_targets/run={run}")
+    updated = L.label_updates(inventory, plan).observe(updates, F.count_if("changed").alias("n"))
+    _, table = publish_snapshot(updated.drop("changed"), f"{root}/resource_inventory", run)
+    return table, (*quality, plan.count(), missing.get["n"], updates.get["n"])
 
 
 def run_label_files(inventory: DataFrame, sheet_files: list[str], header=None, out_root: str | None = None) -> DataFrame:
@@ -193,12 +202,7 @@ def run_label_files(inventory: DataFrame, sheet_files: list[str], header=None, o
     report = []
     for number, path in enumerate(sheet_files):
         before = latest_table(spark, f"{root}/resource_inventory", inventory, continue_run=True)
-        sheet, run = cut_lineage(scan_label_sheet(spark, path, header)), new_run_id()
-        _run_sheet(sheet, before, root, run)
-        plan = L.label_plan(sheet)
-        quality = spark.read.parquet(f"{root}/label_quality_report/run={run}").first()
-        report.append((number, *quality, plan.count(), spark.read.parquet(f"{root}/label_unmatched_targets/run={run}").count(),
-                       L.changed_resources(before, plan).count()))
+        report.append((number, *_run_sheet(scan_label_sheet(spark, path, header), before, root, new_run_id())[1]))
     return spark.createDataFrame(report, "run int, total bigint, invalid bigint, pct_invalid double, targets bigint, "
                                          "unmatched bigint, changed bigint")
 
@@ -280,3 +284,39 @@ def label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every inventory resource a label run touches: each planned key's old and new value
     and whether it is added, changed or unchanged."""
     return L.label_changes(read_table(spark, tables_dir, INVENTORY), L.label_plan(_sheet(spark, tables_dir)))
+
+
+def suggest_targets(sheet: DataFrame, inventory: DataFrame, edits: int = 2) -> DataFrame:
+    """For each target of a sheet that is not in the inventory, the resources it most likely meant."""
+    return suggest_label_targets(L.unmatched_label_targets(L.label_plan(sheet), inventory), inventory, edits)
+
+
+LABEL_INHERITANCE_SHEET_SQL = """
+WITH g AS (
+  SELECT projectid, key, arg_max(value, ord) AS value FROM (
+    SELECT projectid, e.key AS key, coalesce(e.value, chr(0)) AS value, ord FROM (
+      SELECT projectid, unnest(labels) AS e, unnest(range(1, len(labels) + 1)) AS ord FROM resource_inventory
+      WHERE target_kind = 'project' AND resourceid = projectid AND zone IS NULL AND sub_resource_id IS NULL AND labels IS NOT NULL)
+    WHERE e.key IS NOT NULL)
+  GROUP BY ALL),
+c AS (
+  SELECT i.projectid,
+         CASE i.target_kind WHEN 'instance' THEN 'compute engine' WHEN 'bucket' THEN 'storage' WHEN 'kv_instance' THEN 'bigtable' ELSE 'bigquery' END AS resource,
+         coalesce(i.resourceid, '') AS resourceid, CASE WHEN i.target_kind = 'table' THEN 'table' ELSE '' END AS sub_resource,
+         coalesce(i.sub_resource_id, '') AS sub_resource_id, coalesce(i.zone, '') AS zone, g.key, g.value, i.target_kind
+  FROM resource_inventory i JOIN g ON g.projectid = i.projectid
+  WHERE i.target_kind <> 'project' AND NOT coalesce(list_contains(list_transform(i.labels, lambda e: e.key), g.key), false))
+SELECT DISTINCT projectid, resource, resourceid, sub_resource, sub_resource_id, zone, key || ':' || value AS label FROM c
+WHERE value <> chr(0) AND NOT contains(key || value, ':')
+  AND NOT regexp_matches(concat_ws('|', key, value, projectid, resourceid, sub_resource_id, zone), '(^|\\|)\\s|\\s(\\||$)')
+  AND resourceid <> '' AND (target_kind <> 'instance' OR zone <> '') AND (target_kind <> 'table' OR sub_resource_id <> '')
+"""
+
+
+def label_inheritance_sheet(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the label sheet that hands project labels down to the resources that lack them, as CSV files with a
+    header, which ``apply_label_requests`` reads; returns its lines."""
+    lines = cut_lineage(inheritance_sheet(read_table(spark, tables_dir, INVENTORY)))
+    path = f"{out_root or default_output_root(spark)}/label_inheritance_sheet/run={new_run_id()}"
+    lines.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    return lines

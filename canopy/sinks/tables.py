@@ -81,18 +81,18 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def committed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Paths of the completely written tables below ``root`` whose folder names begin with ``prefix``, in name order."""
+    fs, folder, jvm = _fs_and_path(spark, root)
+    if not fs.exists(folder):
+        return []
+    found = (status.getPath() for status in fs.listStatus(folder) if status.isDirectory())
+    return sorted(p.toString() for p in found if p.getName().startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
     """Path of the latest committed snapshot of a table, or None when there is none."""
-    fs, root, jvm = _fs_and_path(spark, table_root)
-    if not fs.exists(root):
-        return None
-    done = []
-    for status in fs.listStatus(root):
-        p = status.getPath()
-        if status.isDirectory() and p.getName().startswith("snapshot=") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            done.append(p.toString())
-    return max(done) if done else None
+    return max(committed_folders(spark, table_root, "snapshot="), default=None)
 
 
 def latest_table(spark: SparkSession, table_root: str, first: DataFrame, continue_run: bool) -> DataFrame:

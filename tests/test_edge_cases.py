@@ -191,6 +191,20 @@ def test_cycle_members_pair_once_at_shortest_distance(spark):
     assert got == [("cyc", "x", 1), ("cyc", "y", 2), ("x", "y", 1)]
 
 
+def test_long_chains_take_few_rounds_and_only_wanted_projects_are_joined(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(H, "cut_lineage", lambda df, cut=H.cut_lineage: rounds.append(1) or cut(df))
+    rows = [node("f0", "organization", None, "Org")] + [node(f"f{i}", "folder", f"f{i - 1}") for i in range(1, 1001)]
+    loop = [node(f"c{i}", "folder", f"c{(i + 1) % 60}") for i in range(60)]
+    tree = nodes(spark, rows + loop + [node("deep", "project", "f1000"), node("other", "project", "f5"), node("stuck", "project", "c7")])
+    chains = H.walk_chains(tree, spark.createDataFrame([("deep",), ("stuck",), ("absent",)], "projectid string"))
+    assert len(rounds) <= 13
+    assert rows_of(chains.outcome, "start_id", "status", "depth") == [("deep", "resolved", 1000), ("stuck", "cycle", None)]
+    steps = rows_of(chains.steps.where("start_id = 'deep'"), "pos", "ancestor_id")
+    assert sorted(steps) == [(i, f"f{1001 - i}") for i in range(1, 1002)]
+    assert chains.steps.where("start_id = 'stuck'").count() == 60
+
+
 def test_upsert_replaces_only_resolved_projects(spark):
     stored = spark.createDataFrame([("p", "OLD", [], "u", T0), ("p", "OLD", [], "u", T0),
                                     ("other", "O", [], "u", T0)], HIERARCHY_DDL)

@@ -18,6 +18,7 @@ from tests.compare import assert_same, duck
 MODULES = [
     "canopy.plans.costs", "canopy.plans.dimensions", "canopy.plans.hierarchy", "canopy.plans.labels",
     "canopy.plans.documents", "canopy.plans.errors", "canopy.plans.ingest", "canopy.plans.chargeback",
+    "canopy.plans.statements",
     "canopy.streaming.billing", "canopy.streaming.labels", "canopy.streaming.documents",
     "canopy.streaming.hierarchy",
 ]
