@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions import paths as P
-from canopy.operators.costs import path_to_levels
+from canopy.operators.costs import filter_under_ancestor, path_to_levels
 
 LEVELS = 4
 _IDS = ["org_id", *[f"level_{k}_id" for k in range(1, LEVELS + 1)]]
@@ -29,11 +29,8 @@ def cluster_by_tree(billing: DataFrame) -> DataFrame:
 
 
 def clustered_under_ancestor(clustered: DataFrame, node_id: str) -> DataFrame:
-    """Lines of a clustered table below an organization or folder, found by its id columns.
-
-    Only lines with more folders than there are columns have their path searched.
-    """
+    """Lines of a clustered table below an organization or folder, found by its id columns."""
     here = reduce(lambda a, b: a | b, [F.col(c) == node_id for c in _IDS])
     deeper = F.col("folders") > LEVELS
-    # The first filter reaches the file scan; the second one cannot, as it looks into paths.
-    return clustered.where(here | deeper).where(here | P.is_under(P.segments("project.ancestry_numbers"), node_id))
+    # The first filter reaches the file scan; the second one decides, but cannot, as it looks into paths.
+    return filter_under_ancestor(clustered.where(here | deeper), node_id)
