@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Collection, Iterator
 from hashlib import blake2b
@@ -39,20 +40,29 @@ INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em
                         "small span strike strong sub sup time tt u var br img wbr".split())
 #: Elements that end an open one of their own kind when they start.
 SELF_CLOSING_TAGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Names of tags, classes, ids and roles around an article's text, and around everything else.
-CONTENT_NAMES = frozenset("article main articlebody content entry story post".split())
-NOISE_NAMES = frozenset("nav menu menubar navigation navbar breadcrumb breadcrumbs header footer banner aside sidebar complementary contentinfo "
-                        "form search ad ads advert advertisement advertising sponsor sponsored promo promotion notice cookie cookies consent "
-                        "popup modal dialog newsletter subscribe share sharing social related recommended comment comments "
-                        "reply replies respond disqus widget pagination pager toolbar login signup alert".split())
+#: Names of tags, classes, ids and roles around an article's text.
+CONTENT_NAMES = frozenset("article main articlebody content entry story post artikel inhalt beitrag contenu contenido articulo".split())
+#: Names of adverts and reader comments, which also tell as a part of longer names, such as ``comment-list``.
+EXTRA_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion newsletter cookie cookies consent comment comments "
+                        "disqus werbung anzeige anzeigen kommentar kommentare publicite pub annonce annonces commentaire commentaires "
+                        "publicidad anuncio anuncios comentario comentarios".split())
+#: Names of what else surrounds articles. Inside one, they tell only as a whole name: a ``section-header`` is part of the text.
+NOISE_NAMES = EXTRA_NAMES | frozenset(
+    "nav menu menubar navigation navbar breadcrumb breadcrumbs header footer banner aside sidebar complementary contentinfo form search notice "
+    "popup modal dialog subscribe share sharing social related recommended reply replies respond widget pagination pager toolbar login signup alert "
+    "navigationsleiste kopfzeile seitenleiste hinweis suche barre recherche entete pied cabecera pie buscar aviso".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements nested deeper than this count as part of the one around them, as in browsers.
+DEEPEST = 512
 #: Elements that mark a page's main text.
 MAIN_TAGS = frozenset("article main".split())
 #: Blocks inside no telling name are kept from this content importance on.
 KEEP_FROM = 0.3
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+_TAG_START = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+_ATTRIBUTES = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[^\W\d_]+")
 #: A slash at the end of a start tag that is not part of an unquoted value.
 _CLOSED = re.compile(r"""(?:^|["'\s]|\s[^\s"'=]+)/\s*\Z""")
 
@@ -66,11 +76,49 @@ class Named(NamedTuple):
     main: bool
 
 
-def _node(tag: str, attributes: str, place: int) -> tuple[str, tuple[Named, ...]]:
-    """A style name for an element, and what its names tell, if anything."""
+class Tag(NamedTuple):
+    """A tag of a page: where it starts and ends, its name (empty for comments and declarations) and what follows the name."""
+
+    start: int
+    end: int
+    closes: bool
+    name: str
+    attributes: str
+
+
+class Tags:
+    """Finds one tag after the other, in time proportional to the page's length whatever it holds."""
+
+    def __init__(self, source: str) -> None:
+        self.source, self.quotes = source, True
+
+    def next(self, at: int) -> Tag | None:
+        """The first tag from ``at`` on. Without a further ``>``, the rest is text."""
+        found = _TAG_START.search(self.source, at)
+        if not found:
+            return None
+        if found[1]:
+            end = self.source.find("-->", found.end())
+            return Tag(found.start(), end + 3 if end >= 0 else len(self.source), False, "", "")
+        whole = _ATTRIBUTES.match(self.source, found.end()) if self.quotes else None
+        self.quotes = whole is not None  # an open quote would be looked for to the page's end again and again
+        end = whole.end() if whole else self.source.find(">", found.end()) + 1
+        return Tag(found.start(), end, bool(found[2]), (found[3] or "").lower(), self.source[found.end():end - 1]) if end else None
+
+
+def _tells_noise(tag: str, name: str, inside: bool) -> bool:
+    """Whether a name says that its element is not part of an article, within which it may be."""
+    words = set(_WORDS.findall(unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode()))
+    if words & EXTRA_NAMES:
+        return True
+    return name in NOISE_NAMES and tag not in HEADINGS if inside else bool(words & NOISE_NAMES)
+
+
+def _node(tag: str, attributes: str, place: int, inside: bool) -> tuple[str, tuple[Named, ...]]:
+    """A style name for an element, and what its names tell, if anything; ``inside`` an element with a content name."""
     names = [n.lower() for m in _NAMES.findall(attributes) for n in "".join(m).split()]
-    words = {w for n in [tag, *names] for w in _WORDS.findall(n)}
-    noise, content = bool(words & NOISE_NAMES), bool(words & CONTENT_NAMES)
+    noise = any(_tells_noise(tag, n, inside) for n in [tag, *names])
+    content = any(w in CONTENT_NAMES for n in [tag, *names] for w in _WORDS.findall(n))
     told = (Named(place, noise, content, tag in MAIN_TAGS and not noise),) if noise or content else ()
     return ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names})]), told
 
@@ -103,26 +151,27 @@ def page_blocks(source: str) -> list[tuple[str, tuple[Named, ...], str, int]]:
         parts.clear()
         linked = 0
 
+    tags = Tags(source)
     while at < len(source):
-        found = _TOKEN.search(source, at)
-        words = source[at:found.start() if found else len(source)]
+        found = tags.next(at)
+        words = source[at:found.start if found else len(source)]
         parts.append(words)
         linked += len(words.strip()) if in_link else 0
         if not found:
             break
-        at, tag = found.end(), (found[2] or "").lower()
+        at, tag = found.end, found.name
         if not tag:
             continue
         if tag in INLINE_TAGS:
-            in_link = (not found[1]) if tag == "a" else in_link
+            in_link = (not found.closes) if tag == "a" else in_link
             if tag == "br":
                 parts.append(" ")
             continue
         end_block()
         in_link = 0
         if tag in SILENT_TAGS:
-            closed = _CLOSED.search(found[3]) is not None
-            if found[1]:
+            closed = _CLOSED.search(found.attributes) is not None
+            if found.closes:
                 places = [i for i, s in enumerate(silent) if s[0] == tag]
                 if places:  # only now is it sure that the text since the start tag is inside
                     _, n, stack = silent[places[-1]]
@@ -131,17 +180,17 @@ def page_blocks(source: str) -> list[tuple[str, tuple[Named, ...], str, int]]:
                 at = _raw_end(source, tag, at, closed)
             elif not closed:
                 silent.append((tag, len(blocks), stack[:]))
-        elif found[1]:
+        elif found.closes:
             places = [i for i, s in enumerate(stack) if s[0] == tag]
             if places:
                 del stack[places[-1]:]
                 while silent and len(silent[-1][2]) > len(stack):
                     silent.pop()
-        elif tag not in VOID_TAGS:
+        elif tag not in VOID_TAGS and len(stack) <= DEEPEST:
             if stack[-1][0] == "p" or stack[-1][0] in SELF_CLOSING_TAGS.get(tag, ()):
                 stack.pop()
-            name, told = _node(tag, found[3], at)
             around = stack[-1][2]
+            name, told = _node(tag, found.attributes, at, any(x.content and not x.noise for x in around))
             if tag == "header" and around and around[-1].content:  # an article's own heading
                 told = ()
             stack.append((tag, name, around + told))

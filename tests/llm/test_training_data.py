@@ -10,6 +10,7 @@ import os
 import random
 import re
 import textwrap
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -253,6 +254,20 @@ def test_names_around_the_main_text_do_not_remove_it(page):
     assert page_text.main_blocks(page.format("A long story"), set()) == ["A long story"]
 
 
+def test_parts_of_an_article_stay_and_adverts_and_comments_go():
+    page = ("<article><h2 class='section-header'>Part one</h2><p>Text<blockquote class='social-quote'>Quote</blockquote>"
+            "<div class='werbung'>Buy</div><div class='comment-list'>Nice</div></article><div class='kommentare'>Gut</div><div class='publicité'>Achetez</div>")
+    assert page_text.main_blocks(page, set()) == ["Part one", "Text", "Quote"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a 'b", "< b <c", '<p class="', "<!x", "<!--", "<div><p>x"])
+def test_long_pages_of_broken_markup_take_seconds(part):
+    started = time.monotonic()
+    page_text.main_blocks(part * (300_000 // len(part)), set())
+    page_text.main_blocks(part * (300_000 // len(part)) + ">text", set())
+    assert time.monotonic() - started < 20
+
+
 def test_copies_of_a_page_are_no_menu(spark):
     story = "".join(f"<p>Part {i} of the story" for i in range(10))
     pages = [f"<div class=top>Site of the year</div><div class=text>{x}</div>" for x in [story] * 40 + ["<p>Second", "<p>Third"]]
