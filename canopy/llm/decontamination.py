@@ -10,6 +10,7 @@ becomes a candidate by holding enough of the sketch; its full shingles then deci
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,12 +19,20 @@ from canopy.operators.joins import sized_side
 from canopy.sinks.tables import cut_lineage
 
 
-def _shingles(texts: DataFrame, keys: list[str], words: int) -> DataFrame:
-    """A row per shingle hash (repeats included): the keys and ``shingle``."""
-    split = F.split(F.btrim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")), " ")
+#: Characters of scripts that are written without spaces; each counts as a word.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
+def _words(text: str) -> Column:
+    return F.split(F.btrim(F.regexp_replace(F.regexp_replace(F.lower(text), _UNSPACED, " $1 "), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def _shingles(texts: DataFrame, keys: list[str], words: int, whole: bool = False) -> DataFrame:
+    """A row per shingle hash (repeats included): the keys and ``shingle``; if ``whole``, only of texts with just ``words`` words."""
     runs = F.arrays_zip(*[F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{i}") for i in range(words)])
     columns = [f"w{i}" for i in range(words)]
-    return (texts.select(*keys, split.alias("words")).where(F.size("words") >= words)
+    long_enough = F.size("words") == words if whole else F.size("words") >= words
+    return (texts.select(*keys, _words("text").alias("words")).where(long_enough & (F.get("words", F.lit(0)) != ""))
             .select(*keys, F.inline(runs).alias(*columns)).where(F.col(columns[-1]).isNotNull())
             .select(*keys, F.xxhash64(*columns).alias("shingle")))
 
@@ -41,26 +50,34 @@ def _item_sketches(shingles: DataFrame, share: float) -> DataFrame:
             .select("item_id", "shingle", (F.col("length") - may_miss(F.col("n_shingles"))).alias("min_hits")))
 
 
-def find_contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8, words: int = 5) -> DataFrame:
+def find_contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8, words: int = 5, least_words: int = 1) -> DataFrame:
     """Pairs ``doc_id, item_id, n_found, n_shingles, containment`` with containment >= ``share``.
 
     Containment is the share of an item's distinct ``words``-word shingles found in the document,
-    on lower-cased text with everything but letters and digits as a word boundary. Texts of fewer
-    words, null texts included, have no shingle and match nothing. Rows that share an id count as
+    on lower-cased text with everything but letters and digits as a word boundary; in scripts without
+    spaces each character is a word. An item of fewer words is one shingle, found where a document has
+    these words in a row; items below ``least_words`` are left out. Texts without words, null texts
+    included, match nothing. Rows that share an id count as
     one document or item; rows without an id take no part. Other columns are not used.
     """
     if not 0 < share <= 1 or not math.isfinite(share):
         raise ValueError("share must be above 0 and at most 1")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    item_shingles = _shingles(items.select("item_id", "text").where("item_id is not null"), ["item_id"], words).distinct()
+    items = items.select("item_id", "text").where("item_id is not null").where(F.size(_words("text")) >= least_words)
+    short = [r[0] for r in items.select(F.size(_words("text"))).distinct().collect() if 0 < r[0] < words]
+    item_shingles = reduce(DataFrame.union, [_shingles(items, ["item_id"], n, whole=True) for n in short], _shingles(items, ["item_id"], words)).distinct()
+
+    def shingles(documents: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, [_shingles(documents, ["doc_id"], n) for n in short], _shingles(documents, ["doc_id"], words))
+
     sizes = item_shingles.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
     item_shingles = cut_lineage(item_shingles.join(sizes, "item_id"))
     sketches = sized_side(_item_sketches(item_shingles, share))
-    candidates = cut_lineage(_shingles(texts, ["doc_id"], words).join(sketches, "shingle").distinct()
+    candidates = cut_lineage(shingles(texts).join(sketches, "shingle").distinct()
                              .groupBy("doc_id", "item_id").agg(F.count("*").alias("hits"), F.first("min_hits").alias("min_hits"))
                              .where("hits >= min_hits").select("doc_id", "item_id"))
     suspects = sized_side(candidates.select("doc_id").distinct())
-    found = (_shingles(texts.join(suspects, "doc_id", "left_semi"), ["doc_id"], words)
+    found = (shingles(texts.join(suspects, "doc_id", "left_semi"))
              .join(sized_side(item_shingles), "shingle").distinct()
              .groupBy("doc_id", "item_id", "n_shingles").agg(F.count("*").alias("n_found")))
     return (found.join(candidates, ["doc_id", "item_id"], "left_semi")

@@ -115,6 +115,14 @@ def test_items_inside_long_documents_are_found(spark):
     assert got == {(10 + i, i): 1.0 for i in range(10)}
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    items = spark.createDataFrame([(1, "Why not now?"), (2, "日本の首都はどこですか"), (3, "Paris"), (4, " ?"), (5, None)], "item_id long, text string")
+    rows = [(1, "He asked: why, not now but then"), (2, "問題：日本の首都はどこですか。答え"), (3, "why now not"), (4, "Comparison of paris"), (5, ""), (6, "日本の首")]
+    found = decontamination.find_contained_items(docs(spark, rows), items)
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found.collect()) == [(1, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0)]
+    assert {r["item_id"] for r in decontamination.find_contained_items(docs(spark, rows), items, least_words=3).collect()} == {1, 2}
+
+
 def test_packed_pieces_give_back_every_token(spark):
     tokenizer = default_tokenizer()
     rng = random.Random(1)
