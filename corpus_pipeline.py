@@ -70,8 +70,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove documents that contain an item of the ``benchmark`` table."""
-    return _without(docs, find_contained_items(docs, read_table(spark, tables_dir, "benchmark")))
+    """Remove documents that contain an item of the ``benchmark`` table; one or two words alone tell nothing."""
+    return _without(docs, find_contained_items(docs, read_table(spark, tables_dir, "benchmark"), least_words=3))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
