@@ -19,8 +19,8 @@ from canopy.operators.joins import sized_side
 from canopy.sinks.tables import cut_lineage
 
 
-#: Characters of scripts that are written without spaces; each counts as a word.
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: Characters of scripts that are written without spaces (Thai, Lao, Myanmar, Khmer, kana, Han); each counts as a word.
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF])"
 
 
 def _words(text: str) -> Column:
@@ -32,8 +32,8 @@ def _shingles(texts: DataFrame, keys: list[str], words: int, whole: bool = False
     runs = F.arrays_zip(*[F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{i}") for i in range(words)])
     columns = [f"w{i}" for i in range(words)]
     long_enough = F.size("words") == words if whole else F.size("words") >= words
-    return (texts.select(*keys, _words("text").alias("words")).where(long_enough & (F.get("words", F.lit(0)) != ""))
-            .select(*keys, F.inline(runs).alias(*columns)).where(F.col(columns[-1]).isNotNull())
+    return (texts.select(*keys, _words("text").alias("words")).where(long_enough)
+            .select(*keys, F.inline(runs).alias(*columns)).where(F.col(columns[-1]).isNotNull() & (F.col(columns[-1]) != ""))
             .select(*keys, F.xxhash64(*columns).alias("shingle")))
 
 
