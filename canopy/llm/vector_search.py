@@ -1,7 +1,9 @@
 """Exact top-k search by inner product.
 
-Vectors are cut into shards by descending length, the stated queries into blocks, and every block
-meets every shard in a task group of bounded size. Inside, candidates are processed by descending length.
+Vectors are cut into shards by descending length and the stated queries into blocks; a block meets a
+shard in a task group of bounded size. All queries search the longest vectors first. A query goes on to
+another shard only if that shard's longest vector could still score enough, and vectors are sent to a block
+only if one of its queries does. Inside a group, candidates are processed by descending length as well.
 Vectors are rotated onto the singular vectors of the data, which puts most of an inner product
 into the first coordinates; their partial sum plus the Cauchy-Schwarz bound on the rest rules out
 most candidates, and only the others get an exact integer inner product.
@@ -14,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.operators.joins import sized_side
 from canopy.sinks.tables import cut_lineage
 
 SHARD_VECTORS, BLOCK_QUERIES = 16384, 1024
@@ -66,10 +69,11 @@ def _search(rotation: np.ndarray, k: int, head: int):
         q_rest, c_rest = (np.linalg.norm(x[:, head:], axis=1) for x in (q_turned, c_turned))
         q_size, c_size = (np.linalg.norm(x, axis=1) for x in (q_turned, c_turned))
         slack = 1e-9 * (1 + q_size[:, None] * (c_size.max() if len(c) else 0))  # covers rounding
+        to_reach = queries["least"].to_numpy()
         scores = np.full((len(q), k), np.iinfo(np.int64).min)
         ids = np.full((len(q), k), np.iinfo(np.int64).max)
         for at in range(0, len(c), STEP):
-            least = scores[:, -1]
+            least = np.maximum(scores[:, -1], to_reach)
             live = np.flatnonzero(q_size * c_size[at] + slack[:, 0] >= least)  # no later vector is longer
             if len(live) == 0:
                 break
@@ -90,6 +94,24 @@ def _search(rotation: np.ndarray, k: int, head: int):
     return run
 
 
+def further_shards(queries: DataFrame, found: DataFrame, longest: np.ndarray, k: int) -> DataFrame:
+    """``queries`` once for every ``shard`` after the first that can still add to what was ``found`` in that one.
+
+    ``longest`` holds the length of each shard's longest vector, in descending order. ``least`` becomes the
+    score that a query's further results have to reach, if ``k`` were found.
+    """
+    def count(sizes: pa.Array, least: pa.Array) -> pa.Array:
+        size, score = sizes.to_numpy(), least.to_numpy().astype(float)
+        length = np.divide(score, size, out=np.where(score > 0, np.inf, -1), where=size > 0)  # by Cauchy-Schwarz
+        return pa.array(np.searchsorted(-longest, -length * (1 - 1e-9), side="right"), pa.int32())
+
+    reached = found.groupBy(F.col("query_id").alias("vec_id"), F.col("query_mark").alias("mark")).agg(
+        F.when(F.count("*") >= k, F.min("score")).alias("reached"))
+    return (queries.join(reached, ["vec_id", "mark"], "left").withColumn("least", F.coalesce("reached", "least"))
+            .withColumn("shards", F.arrow_udf(count, "int")("size", "least")).where("shards > 1")
+            .withColumn("shard", F.explode(F.expr("sequence(1, shards - 1)"))).drop("reached", "shards"))
+
+
 def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256) -> DataFrame:
     """For each row that the SQL condition ``is_query`` picks, the ``k`` best other rows:
     ``query_id, rank, vec_id, score``.
@@ -103,16 +125,28 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5, scale: int
     n, dim = sound.agg(F.count("*"), F.max(F.size("values"))).first()
     if not n or not dim:
         return sound.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    size = F.aggregate("values", F.lit(0.0), lambda a, x: a + x * x)
+    size = F.sqrt(F.aggregate("values", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     shards = cut_lineage(sound.withColumn("size", size).repartitionByRange(n // SHARD_VECTORS + 1, F.desc("size"), "vec_id")
-                         .select("vec_id", "values", F.spark_partition_id().alias("shard")))
-    n_shards = shards.agg(F.max("shard")).first()[0] + 1
+                         .select("vec_id", "values", "size", F.spark_partition_id().alias("shard")))
+    sizes = shards.groupBy("shard").agg(F.max("size").alias("size")).toPandas()  # a row per shard
+    longest = np.zeros(sizes["shard"].max() + 1)
+    longest[sizes["shard"]] = sizes["size"]
+    longest = np.maximum.accumulate(longest[::-1])[::-1]  # also for ranges without rows
     queries = sound.where(is_query).withColumn("mark", F.xxhash64("values")).dropDuplicates(["vec_id", "mark"])
     n_blocks = queries.count() // BLOCK_QUERIES + 1
-    left = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))))
-    right = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    found = (left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
-             .applyInArrow(_search(_rotation(sound, dim), k, max(1, dim // 4)), "query_id long, query_mark long, vec_id long, score long"))
+    queries = cut_lineage(queries.withColumns({
+        "size": size, "least": F.lit(np.iinfo(np.int64).min).cast("long"), "block": F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")}))
+    search = _search(_rotation(sound, dim), k, max(1, dim // 4))
+
+    def results(wanted: DataFrame) -> DataFrame:
+        vectors = (shards.join(sized_side(wanted.select("shard", "block").distinct()), "shard")
+                   .select(*[F.col(c).alias(c) for c in ("shard", "block", "vec_id", "values")]))  # columns of its own, not those of ``wanted``
+        return (wanted.groupBy("shard", "block").cogroup(vectors.groupBy("shard", "block"))
+                .applyInArrow(search, "query_id long, query_mark long, vec_id long, score long"))
+
+    found = results(queries.withColumn("shard", F.lit(0)))
+    if len(longest) > 1:
+        found = cut_lineage(found)
+        found = found.union(results(further_shards(queries, found, longest, k)))
     best = Window.partitionBy("query_id", "query_mark").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

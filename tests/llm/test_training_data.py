@@ -171,6 +171,31 @@ def test_top_inner_products_equal_brute_force(spark):
     assert vector_search.top_inner_products(table.limit(0), "true").isEmpty()
 
 
+def test_only_shards_that_can_win_are_searched(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 100)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 4)
+    sent, further = [], vector_search.further_shards
+
+    def noted(*args):
+        wanted = further(*args)
+        sent.extend(r["shard"] for r in wanted.select("shard").collect())
+        return wanted
+
+    monkeypatch.setattr(vector_search, "further_shards", noted)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(1000, 6)) * np.repeat([8, 1, 0.01], [150, 250, 600])[:, None]
+    vectors[50] = 0
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in vector_search.top_inner_products(table, "vec_id % 50 = 0").orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append((r["vec_id"], r["score"]))
+    whole = np.floor(256 * vectors).astype(int)
+    for query in range(0, 1000, 50):
+        assert got[query] == [(i, -s) for s, i in sorted((-int(whole[query] @ x), i) for i, x in enumerate(whole) if i != query)[:5]]
+    # Only the vector of zeros, which scores 0 with all others, needs the shortest ones.
+    assert sent and sent.count(max(sent)) == 1
+
+
 def test_language_models_learn_codewords_and_flag_letterless_texts(spark):
     words = {"xx": ["the", "and", "thing", "with"], "yy": ["der", "und", "nicht", "sich"], "zz": ["que", "los", "para", "una"]}
     rng = random.Random(4)
