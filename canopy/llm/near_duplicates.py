@@ -7,9 +7,11 @@ Steps, each a Spark job over tables:
    copies, however large, is one row from here on.
 2. Classes that share a band with each other are joined into *families* (connected components of
    the links from each class to the smallest class of its band bucket).
-3. The full shingle sets of a family's classes are compared exactly. A family is cut into blocks
-   of bounded size, and each pair of blocks is one task group, which keeps a union-find over its
-   members and skips pairs already grouped; only the links that joined two groups are returned.
+3. The full shingle sets of a family's classes are compared exactly, in blocks of bounded size. A task
+   group keeps a union-find over its members and skips pairs already grouped; only the links that
+   joined two groups are returned. A family of several blocks first compares each block by itself and with
+   the family's first class. That mostly leaves one large group of near copies and a few classes apart,
+   and only these are then compared with every block.
 4. Components of these links are the near-duplicate groups.
 
 With 32 bands of 5 rows, two sets of similarity 0.8 miss every band with probability 3e-6.
@@ -111,10 +113,10 @@ def _link_block(similarity_pct: int):
     def run(members: pd.DataFrame) -> pd.DataFrame:
         members = members.drop_duplicates(["class_id", *_CLASS[1:]]).sort_values("class_id")
         ids = members["class_id"].to_numpy()
+        group = np.unique(members["known"], return_inverse=True)[1]
         sizes = members["n_shingles"].to_numpy()
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         known, codes = np.unique(np.concatenate(members["hashes"].to_list()), return_inverse=True)
-        group = np.arange(len(ids))
         marked = np.zeros(len(known), dtype=bool)
         links = []
         for i in range(len(ids)):
@@ -135,6 +137,52 @@ def _link_block(similarity_pct: int):
     return run
 
 
+def _blocks(members: DataFrame, by: list[str]) -> DataFrame:
+    """``by`` and ``n_blocks``: the blocks that each group of members is cut into."""
+    return members.groupBy(*by).agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
+
+
+def _family_links(texts: DataFrame, members: DataFrame, words: int, similarity_pct: int) -> DataFrame:
+    """Links (a, b) that connect the near duplicates among ``class_id, family`` and the columns of a class."""
+    link = _link_block(similarity_pct)
+
+    def compare(dealt: DataFrame) -> DataFrame:
+        """``dealt`` has members with ``known`` (their group so far) and the ``left`` and ``right`` block of each task group."""
+        sets = (texts.join(dealt.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text")
+                .mapInArrow(_sketch(words, False), _SKETCH_SCHEMA).withColumnRenamed("doc_id", "class_id"))
+        # An id that several texts share is a class only with its own text.
+        return (sets.join(dealt, ["class_id", *_CLASS]).select("family", "left", "right", "class_id", "known", *_CLASS, "hashes")
+                .groupBy("family", "left", "right").applyInPandas(link, "a long, b long"))
+
+    spread = F.xxhash64("class_id")
+    cut = cut_lineage(members.join(_blocks(members, ["family"]), "family"))
+    large = cut.where("n_blocks > 1")
+    block = F.pmod(spread, F.col("n_blocks")).cast("int")
+    # The family's first class goes to every block.
+    own = F.when(F.col("class_id") == F.col("family"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array(block))
+    zero = F.lit(0)
+    first = cut_lineage(compare(
+        cut.withColumn("known", F.col("class_id")).withColumn("left", F.explode(own)).withColumn("right", zero)))
+    if large.isEmpty():
+        return first
+
+    found = connected_components(first).select(F.col("node").alias("class_id"), F.col("component").alias("known"))
+    grouped = large.drop("n_blocks").join(found, "class_id", "left").withColumn("known", F.coalesce("known", "class_id"))
+    grouped = cut_lineage(grouped)
+    main = (grouped.groupBy("family", "known").agg(F.sum("n_shingles").alias("n"))
+            .groupBy("family").agg(F.max_by("known", F.struct("n", "known")).alias("main")))
+    parted = cut_lineage(grouped.join(main, "family").withColumn("apart", F.col("known") != F.col("main")).drop("main"))
+    # Blocks of what stays apart come first; every pair of blocks with one of them is compared.
+    counts = _blocks(parted, ["family", "apart"]).groupBy("family").agg(
+        F.coalesce(F.max(F.when(F.col("apart"), F.col("n_blocks"))), zero).alias("n_apart"),
+        F.coalesce(F.max(F.when(~F.col("apart"), F.col("n_blocks"))), zero).alias("n_main")).where("n_apart > 0")
+    place = (F.when(F.col("apart"), F.pmod(spread, F.col("n_apart"))).otherwise(F.col("n_apart") + F.pmod(spread, F.col("n_main")))).cast("int")
+    others = F.when(F.col("apart"), F.col("n_apart") + F.col("n_main")).otherwise(F.col("n_apart"))
+    again = (parted.join(counts, "family").withColumn("own", place).withColumn("other", F.explode(F.sequence(zero, others - 1)))
+             .withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")}))
+    return first.union(compare(again))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 2, similarity_pct: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -155,20 +203,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 2, similarity_pct: int =
     buckets = in_band.groupBy("band", "key").agg(F.min("class_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     families = connected_components(in_band.join(buckets, ["band", "key"]).select(F.col("class_id").alias("a"), "b"))
 
-    sizes = families.join(classes.select(F.col("class_id").alias("node"), "n_shingles"), "node")
-    blocks = sizes.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
-    members = cut_lineage(families.join(blocks, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_blocks"))
-    sets = (texts.join(members, "doc_id").select("doc_id", "text")
-            .mapInArrow(_sketch(words, False), _SKETCH_SCHEMA))
-    block = F.pmod(F.xxhash64("class_id"), F.col("n_blocks")).cast("int")
-    dealt = (sets.join(members, "doc_id").join(classes.select(*_CLASS, "class_id"), _CLASS)
-             .where("doc_id = class_id")
-             .select("family", "class_id", *_CLASS, "hashes", "n_blocks", block.alias("own"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("family", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
-                     "class_id", *_CLASS, "hashes"))
-    links = dealt.groupBy("family", "left", "right").applyInPandas(_link_block(similarity_pct), "a long, b long")
+    members = cut_lineage(families.join(classes.withColumnRenamed("class_id", "node"), "node").select(
+        F.col("node").alias("class_id"), F.col("component").alias("family"), *_CLASS))
+    links = _family_links(texts, members, words, similarity_pct)
     groups = connected_components(links).select(F.col("node").alias("class_id"), "component")
 
     labels = classes.select(*_CLASS, "class_id").join(groups, "class_id", "left").select(

@@ -49,7 +49,9 @@ def test_signatures_estimate_similarity():
     assert (marks[2] == marks[3]).all() and (marks[4] == marks[4].max()).all()
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 150])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
     rng = random.Random(5)
     rows = [(None, "a b c"), (1, None), (2, ""), (3, " \t\n"), (4, "Solo"), (5, "solo"), (6, "long " * 30_000), (7, "LONG " * 30_000)]
     for group in range(12):
@@ -60,6 +62,11 @@ def test_near_duplicates_equal_brute_force(spark):
                 changed[rng.randrange(len(words))] = f"edit{rng.random()}"
             rows.append((100 + 10 * group + copy, " ".join(changed)))
     rows += [rows[-1], rows[-1]]
+    # One long family: each text is a near copy of the one before, the last ones far from the first.
+    words = made_up_text(rng).split()
+    for i in range(40):
+        words[i] = f"later{i}"
+        rows.append((1000 + rng.randrange(10**6), " ".join(words)))
 
     def pairs(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(AZ))
