@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import costs as C
 from canopy.operators import hierarchy as H
+from canopy.operators.responses import USED_FIELDS, response_fields
 from canopy.plans import costs as cost_jobs
 from canopy.plans.costs import SEGS_SQL, money_sql
 from canopy.sinks.tables import default_output_root, latest_table, new_run_id, publish_snapshot, write_new_table
@@ -344,6 +345,30 @@ def hierarchy_refresh_from_responses(spark: SparkSession, tables_dir: str, user:
     return table
 
 
+ANCESTRY_RESPONSE_FIELDS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS no, fetched_at, response FROM ancestry_responses),
+fields AS (
+  SELECT DISTINCT r.no, r.fetched_at, regexp_replace(regexp_replace(t.fullkey, '\\[[0-9]+\\]', '[]', 'g'), '^\\$\\.?', '') AS field,
+         CASE t.type WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean'
+                     WHEN 'NULL' THEN 'null' ELSE 'number' END AS type
+  FROM r, json_tree(CASE WHEN json_valid(r.response) THEN r.response END) t
+  WHERE t.fullkey <> '$'
+  UNION ALL
+  SELECT no, fetched_at, NULL, 'unparsable' FROM r WHERE NOT json_valid(response))
+SELECT field, type, coalesce(field IN ({", ".join(f"'{f}'" for f in USED_FIELDS)}), false) AS used, count(*) AS responses,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM fields GROUP BY field, type
+"""
+
+
+def ancestry_response_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that saved ancestry responses hold, with its type, how many hold it and since when.
+
+    Fields with ``used`` false are new or not read by the hierarchy refresh.
+    """
+    return response_fields(read_table(spark, tables_dir, RESPONSES))
+
+
 DELETE_PROJECTS_SQL = """
 SELECT * FROM folder_hierarchy
 WHERE projectid IN (SELECT node_id FROM resource_nodes WHERE node_type = 'project')
