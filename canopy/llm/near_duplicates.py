@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm.components import connected_components
 from canopy.llm.textbatch import hash_shingles, hash_words, mix64, text_runs
+from canopy.operators.joins import sized_side
 from canopy.sinks.tables import cut_lineage
 
 _U = np.uint64
@@ -148,7 +149,8 @@ def _family_links(texts: DataFrame, members: DataFrame, words: int, similarity_p
 
     def compare(dealt: DataFrame) -> DataFrame:
         """``dealt`` has members with ``known`` (their group so far) and the ``left`` and ``right`` block of each task group."""
-        sets = (texts.join(dealt.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text")
+        ids = sized_side(dealt.select(F.col("class_id").alias("doc_id")).distinct())  # texts stay in place if it is small
+        sets = (texts.join(ids, "doc_id").select("doc_id", "text")
                 .mapInArrow(_sketch(words, False), _SKETCH_SCHEMA).withColumnRenamed("doc_id", "class_id"))
         # An id that several texts share is a class only with its own text.
         return (sets.join(dealt, ["class_id", *_CLASS]).select("family", "left", "right", "class_id", "known", *_CLASS, "hashes")
