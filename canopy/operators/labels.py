@@ -195,7 +195,8 @@ def apply_label_plan(inventory: DataFrame, plan: DataFrame) -> DataFrame:
 def unmatched_label_targets(plan: DataFrame, inventory: DataFrame) -> DataFrame:
     """Plan targets with no inventory resource of the same kind and key."""
     keyed = inventory_keys(inventory)
-    inv = keyed.select(*[c for c in keyed.columns if c.startswith("_k_")])
+    # Compressed files make the inventory look small enough to broadcast when it is not.
+    inv = keyed.select(*[c for c in keyed.columns if c.startswith("_k_")]).hint("merge")
     p = _plan_side(plan)
     missing = p.join(inv, _key_match(inv, p), "left_anti")
     return missing.select(*[F.col(f"_p_{'kind' if c == 'target_kind' else c}").alias(c) for c in KEY],

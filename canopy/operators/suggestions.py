@@ -5,6 +5,9 @@ characters from each can give the same text. So ids meet their near ones in an e
 spread as evenly as the ids, and only those pairs have their distance computed. Ids are compared field by field,
 each distinct id once, however many resources carry it; the near ids of a target's fields are then put
 together and looked up in the inventory by an equi-join.
+
+An id has hundreds of such texts, which Spark's size estimates do not foresee. So joins to known ids name their method,
+or Spark could collect the whole index for a broadcast.
 """
 
 from __future__ import annotations
@@ -40,21 +43,26 @@ def _without(value: Column, places: Column) -> Column:
 
 
 def deletions(values: DataFrame, column: str, edits: int) -> DataFrame:
-    """A row per value of ``column`` and text left after deleting up to ``edits`` characters, as its hash ``left_over``."""
+    """A row per ``field`` and value of ``column`` and text left after deleting up to ``edits`` characters, as the
+    hash ``left_over`` of field and text."""
     rows = values.withColumns({"_text": F.col(column), "_at": F.lit(0)})
     for _ in range(edits):  # later deletions are never further left, so each set of places comes once
         rows = rows.withColumn("_at", F.explode(F.sequence("_at", F.greatest("_at", F.char_length("_text"))))).withColumn("_text", _without(F.col("_text"), F.col("_at")))
-    return rows.select(*values.columns, F.xxhash64("_text").alias("left_over"))
+    return rows.select(*values.columns, F.xxhash64("field", "_text").alias("left_over"))
 
 
 def near_values(asked: DataFrame, known: DataFrame, edits: int) -> DataFrame:
     """``field, asked, known, distance``: pairs of ``field, asked`` and ``field, known`` at most ``edits`` apart.
 
-    Distance counts inserted, deleted and replaced characters; case matters.
+    Distance counts inserted, deleted and replaced characters; case matters. The index holds a hash in place of each
+    known value; values with equal hashes are all compared.
     """
-    probes = sized_side(deletions(asked, "asked", edits))
-    pairs = deletions(known, "known", edits).join(probes, ["field", "left_over"]).select("field", "asked", "known").distinct()
-    return pairs.withColumn("distance", F.levenshtein("asked", "known", edits)).where("distance >= 0")
+    probes = sized_side(deletions(asked, "asked", edits), above="shuffle_hash")
+    known = known.withColumn("_known", F.xxhash64("known"))
+    index = deletions(known, "known", edits).select("left_over", "_known")
+    pairs = index.join(probes, "left_over").select("field", "asked", "_known").distinct()
+    return (pairs.join(known.hint("merge"), ["field", "_known"]).select("field", "asked", "known", F.levenshtein("asked", "known", edits).alias("distance"))
+            .where("distance >= 0"))
 
 
 def _distinct_values(rows: DataFrame, name: str) -> DataFrame:
@@ -83,7 +91,7 @@ def suggest_label_targets(targets: DataFrame, inventory: DataFrame, edits: int =
         for field in FIELDS:
             options = near.where(F.col("field") == field).select(F.col("asked").alias(field), F.col("known").alias(f"suggested_{field}"), F.col("distance").alias("_more"))
             tried = tried.join(options, field).withColumn("distance", F.col("distance") + F.col("_more")).drop("_more").where(F.col("distance") <= distance)
-        hits = tried.withColumn("suggested_target_kind", F.col("target_kind")).join(known, known.columns, "left_semi")
+        hits = tried.withColumn("suggested_target_kind", F.col("target_kind")).join(known.hint("merge"), known.columns, "left_semi")
         nearest = F.min("distance").over(Window.partitionBy(*KEY))
         found.append(cut_lineage(hits.withColumn("_nearest", nearest).where("distance = _nearest")))
         left = cut_lineage(left.join(found[-1], KEY, "left_anti"))

@@ -6,6 +6,8 @@ import random
 from functools import cache
 
 from canopy.operators import labels as L
+from canopy.operators import suggestions
+from canopy.operators.joins import sized_side
 from canopy.operators.suggestions import FIELDS, MATCHED_ON, inheritance_sheet, suggest_label_targets
 from tests.builders import INVENTORY_DDL
 
@@ -44,6 +46,17 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_inventory_and_index_are_not_collected_for_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "sized_side", lambda df, **kwargs: sized_side(df, 0, **kwargs))  # as if many ids were asked for
+    asked, known = (spark.createDataFrame([("projectid", "abcdef")], f"field string, {name} string") for name in ("asked", "known"))
+    near = suggestions.near_values(asked, known, 2)
+    plan = spark.createDataFrame([("project", "p", None, None, None, [])], f"target_kind string, projectid string, resourceid string, sub_resource_id string, zone string, labels {L.LABELS}")
+    missing = L.unmatched_label_targets(plan, spark.createDataFrame([], INVENTORY_DDL))
+    for rows in (near, missing):
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 1
+
+
 def test_inherited_labels_are_asked_for_once(spark):
     given = [("team", "old"), ("team", "data"), ("env", "prod"), ("note", "a:b"), ("empty", None), (" odd", "x")]
     rows = [("project", "p", "p", None, None, given, None), ("instance", "p", "vm", None, "z1", [("env", "dev")], None), ("bucket", "p", "logs", None, None, None, None),
