@@ -3,7 +3,7 @@
 A file stream keeps track of the files it has read, so a run loads only new ones. Each batch is stored in a
 folder of its own and counts once its row in the list of loads is complete; a batch that is repeated after a
 stop is either there already or written anew, so nothing is lost or doubled. Fields are detected in every
-batch and become columns when they first appear. Lines that are not valid, or whose values do not fit
+batch and become columns when they first appear; each step reads the files anew, as text takes far more room than the table. Lines that are not valid, or whose values do not fit
 their columns, are set aside with their file.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from canopy.sinks.tables import committed_folders, cut_lineage, new_run_id, write_new_table
+from canopy.sinks.tables import committed_folders, new_run_id, write_new_table
 from canopy.streaming.common import run_to_end
 
 _BROKEN = "_broken"
@@ -25,7 +25,6 @@ def _load_batch(lines: DataFrame, batch_id: int, root: str, types: StructType) -
     if committed_folders(spark, f"{root}/loads", f"batch={batch_id}-"):
         return
     run = f"batch={batch_id}-{new_run_id()}"
-    lines = cut_lineage(lines)
     present = {r[0] for r in lines.select(F.explode(F.json_object_keys("value"))).distinct().collect()}
     known = {f.name: f for f in types.fields}
     fields = [f for f in types.fields if f.name in present] + [StructField(c, StringType()) for c in sorted(present - set(known))]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType, TimestampType
 
+from canopy.sinks.tables import checkpoint_root
 from canopy.streaming import json_files
 
 TYPES = StructType().add("id", LongType()).add("at", TimestampType()).add("tags", ArrayType(StringType()))
@@ -47,3 +49,13 @@ def test_a_stopped_run_loses_and_doubles_nothing(spark, scratch, monkeypatch, st
         with pytest.raises(Exception, match="stopped"):
             json_files.load_json_files(spark, source, root, TYPES)
     assert sorted(r["id"] for r in json_files.load_json_files(spark, source, root, TYPES).collect()) == [1, 2]
+
+
+def test_a_load_keeps_no_copy_of_the_text(spark, scratch):
+    def kept():
+        return sorted(str(p) for p in Path(checkpoint_root(spark).removeprefix("file:")).rglob("part-*"))
+
+    write(f"{scratch}/json-copy", "one", '{"id": 1}')
+    before = kept()
+    assert json_files.load_json_files(spark, f"{scratch}/json-copy", f"{scratch}/json-copy-table", TYPES).count() == 1
+    assert kept() == before
