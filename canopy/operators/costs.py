@@ -107,10 +107,11 @@ def cost_usage_by_hierarchy(billing: DataFrame, hierarchy: DataFrame) -> DataFra
 
     A project stored under two organization names matches both groups. The pivot has one row
     per project; it is broadcast when its counted size allows, so the usage lines are never
-    shuffled, and otherwise both sides are shuffled with skew splitting for the hot project.
+    shuffled, and otherwise both sides are shuffled with skew splitting for the hot project,
+    and no task holds more than its part of the pivot.
     """
     ledger = cost_credit_ledger(billing)
-    pivot = sized_side(pivot_folder_structure(hierarchy))
+    pivot = sized_side(pivot_folder_structure(hierarchy), above="shuffle_hash")
     return ledger.join(pivot, ledger["project_id"] == pivot["projectid"], "left")
 
 

@@ -81,7 +81,7 @@ def cost_by_hierarchy_at_usage(billing: DataFrame, snapshots: DataFrame) -> Data
     Versions of a project do not overlap, so a row meets one at most; rows before the first version, and
     rows without a project, stay without names.
     """
-    versions = sized_side(hierarchy_versions(snapshots))
+    versions = sized_side(hierarchy_versions(snapshots), above="shuffle_hash")
     ledger = cost_credit_ledger(billing)
     used = F.col("usage_start_time")
     holds = (F.col("project_id") == F.col("projectid")) & (F.col("valid_from") <= used) & (F.col("valid_to").isNull() | (used < F.col("valid_to")))

@@ -12,11 +12,12 @@ import io
 
 import pytest
 
-from canopy.plans import costs, dimensions, hierarchy, labels
+from canopy.plans import costs, dimensions, hierarchy, labels, statements
 from tests.compare import assert_same, duck
 
 JOBS = [
     (costs.cost_usage_report, costs.COST_USAGE_REPORT_SQL),
+    (statements.cost_by_hierarchy_at_usage, statements.COST_BY_HIERARCHY_AT_USAGE_SQL),
     (costs.repeated_billing_rows, costs.REPEATED_BILLING_ROWS_SQL),
     (dimensions.folder_cost_report, dimensions.FOLDER_COST_REPORT_SQL),
     (dimensions.cost_lines_with_levels_left, dimensions.COST_LINES_WITH_LEVELS_LEFT_SQL),
@@ -57,3 +58,14 @@ def test_usage_lines_are_not_broadcast(spark, sf001, no_broadcast):
     with contextlib.redirect_stdout(buf):
         D.folder_cost_report(b, D.long_dimension(b, ov)).explain()
     assert "BroadcastExchange" not in buf.getvalue() and "SortMergeJoin" in buf.getvalue()
+
+
+def test_names_are_joined_without_sorting_the_ledger(spark, sf001, no_broadcast):
+    from canopy.operators import costs as C
+    from canopy.operators import statements as S
+    from canopy.sources.tables import read_table
+
+    lines, stored = read_table(spark, sf001, "billing_export"), read_table(spark, sf001, "folder_hierarchy")
+    for report in (S.cost_by_hierarchy_at_usage(lines, stored), C.cost_usage_by_hierarchy(lines, stored)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
