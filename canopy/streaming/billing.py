@@ -22,6 +22,10 @@ GROUP BY ALL
 """
 
 
+#: Tasks that write a batch. Up to this number Spark deals rows out without holding them in memory.
+WRITERS = 200
+
+
 def start_billing_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Append every newly exported billing file to ``target``, partitioned by ``ingest_date``.
@@ -29,11 +33,13 @@ def start_billing_ingest(spark: SparkSession, source: str, target: str, checkpoi
     The file sink commits each micro-batch exactly once through its metadata log, and the
     source's offsets live in ``checkpoint``, so a restart resumes after the last committed
     batch. There is no watermark: late rows are appended to the partition of the day they
-    arrived, however late.
+    arrived, however late. A task sorts its rows by day to write them, so each batch is dealt
+    out evenly by arrival first, however large its files are; that also keeps a day in few files.
     """
     schema = spark.read.parquet(source).schema
     stream = read_stream(spark, source, schema, max_files_per_trigger)
-    writer = (stream.writeStream.format("parquet").partitionBy("ingest_date")
+    dealt = stream.repartitionByRange(WRITERS, "ingest_date", "export_time")
+    writer = (dealt.writeStream.format("parquet").partitionBy("ingest_date")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(target)

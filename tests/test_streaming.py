@@ -156,3 +156,9 @@ def test_hierarchy_stream_takes_the_latest_response_that_resolves(spark, scratch
         assert got == [("new", "N1", [], "me"), ("p", "N1", [("N2", 1), ("N3", 2)], "me"), ("q", "kept", [], "u")]
         assert sorted((r.projectid, r.reason) for r in failed_responses(spark, folder, out).collect()) == [
             ("p", "unparsable"), ("q", "unknown_node")]
+
+
+def test_rows_of_one_file_are_written_by_many_tasks(spark, sf0001, scratch):
+    table = stream_billing_ingest(spark, sf0001, out_root=f"{scratch}/dealt")
+    tasks = {path.rsplit("/", 1)[1].split("-")[1] for path in table.inputFiles()}
+    assert len(tasks) > 20
